@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import rating_points
+from ..session import checkpoint_root
 from .charts import top_k
 
 # Points for a film genre equal to the user's first, second and third genre,
@@ -144,13 +145,11 @@ def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame,
     )
 
 
-def score_column() -> Column:
-    genre = F.aggregate(
+def genre_points_column() -> Column:
+    """Points of a film's distinct genres for the user's top genres."""
+    return F.aggregate(
         "f_genres", F.lit(0), lambda acc, g: acc + F.coalesce(F.element_at("genre_points", g), F.lit(0))
     )
-    director = F.when(F.array_contains("fav_directors", F.col("director_id")), F.lit(DIRECTOR_POINTS)).otherwise(0)
-    actors = F.size(F.array_intersect("f_cast", "fav_actors")) * F.lit(ACTOR_POINTS)
-    return (genre + director + actors).cast("long") + F.col("rp")
 
 
 def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
@@ -158,9 +157,16 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
 
     ``facts`` are the playback facts; they are reduced once to play counts per
     (user, film), which feed the three favorite lists and the seen set.
+    Candidate paths emit light (user, film, director points, actor points)
+    rows; they are summed per pair with map-side partial aggregation, the
+    seen pairs are removed on the same partitioning, and only then are the
+    film attributes and user preferences joined for the final score.
     """
     users = accounts.select("user_id").distinct()
-    plays = user_film_plays(facts)
+    # Five branches read the play counts; write them once to the shared
+    # checkpoint folder instead of re-deriving the facts in every branch.
+    checkpoint_root(accounts.sparkSession)
+    plays = user_film_plays(facts).checkpoint()
     seen = plays.select("user_id", "film_id")
     cands = candidate_films(films)
 
@@ -175,7 +181,7 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
         users.join(seen_cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", "left")
         .select("user_id", (F.lit(k) + F.coalesce("_seen", F.lit(0))).alias("_bound"))
     )
-    lists = genre_lists(cands)
+    lists = genre_lists(cands).select("S", "position", "film_id")
     list_sizes = lists.groupBy("S").agg(F.max("position").alias("_size"))
     wanted = (
         prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
@@ -183,23 +189,47 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
         .join(list_sizes, "S")
         .select("user_id", "S", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_bound", "_size"))).alias("position"))
     )
-    attrs = ["film_id", "f_genres", "director_id", "f_cast", "rp"]
-    by_genre = wanted.join(lists.select("S", "position", *attrs), ["S", "position"]).select("user_id", *attrs)
-    by_director = directors.select("user_id", "director_id").join(cands, "director_id").select("user_id", *attrs)
-    cast_rows = cands.select(F.explode("f_cast").alias("actor_id"), *attrs)
-    by_actor = actors.select("user_id", "actor_id").join(cast_rows, "actor_id").select("user_id", *attrs)
-
-    candidates = (
+    zero = F.lit(0)
+    by_genre = wanted.join(lists, ["S", "position"]).select("user_id", "film_id", zero.alias("_d"), zero.alias("_a"))
+    by_director = (
+        directors.select("user_id", "director_id")
+        .join(cands.select("director_id", "film_id"), "director_id")
+        .select("user_id", "film_id", F.lit(DIRECTOR_POINTS).alias("_d"), zero.alias("_a"))
+    )
+    cast_rows = cands.select(F.explode("f_cast").alias("actor_id"), "film_id")
+    by_actor = (
+        actors.select("user_id", "actor_id")
+        .join(cast_rows, "actor_id")
+        .select("user_id", "film_id", zero.alias("_d"), F.lit(ACTOR_POINTS).alias("_a"))
+    )
+    pairs = (
         by_genre.unionByName(by_director)
         .unionByName(by_actor)
-        .dropDuplicates(["user_id", "film_id"])
+        .groupBy("user_id", "film_id")
+        .agg(F.max("_d").alias("_d"), F.sum("_a").alias("_a"))
         .join(seen, ["user_id", "film_id"], "left_anti")
     )
-    scored = candidates.join(prefs, "user_id").select("user_id", "film_id", score_column().alias("score"))
+    scored = (
+        pairs.join(cands.select("film_id", "f_genres", "rp"), "film_id")
+        .join(prefs.select("user_id", "genre_points"), "user_id")
+        .select(
+            "user_id",
+            "film_id",
+            (genre_points_column() + F.col("_d") + F.col("_a")).cast("long") + F.col("rp"),
+        )
+        .toDF("user_id", "film_id", "score")
+    )
     ranked = top_k(scored, ["user_id"], [F.desc("score"), F.asc("film_id")], k, "rank")
     return ranked.select("user_id", "film_id", "score", F.col("rank").cast("int"))
 
 
+def score_column() -> Column:
+    """Full score of a (user, film) row carrying both the film attributes and the user preferences."""
+    director = F.when(F.array_contains("fav_directors", F.col("director_id")), F.lit(DIRECTOR_POINTS)).otherwise(0)
+    actors = F.size(F.array_intersect("f_cast", "fav_actors")) * F.lit(ACTOR_POINTS)
+    return (genre_points_column() + director + actors).cast("long") + F.col("rp")
+
+
 def lookup_recommendations(user_ids: DataFrame, accounts: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Stored recommendations of the given users; 'no_recommendations' or 'unknown_user' otherwise.
 
