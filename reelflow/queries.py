@@ -346,10 +346,10 @@ def refresh_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every account's recommendations, then refresh only the users of the request batch."""
     t = _tables(spark, source_dir)
     wh = _warehouse(spark, "refresh_table")
-    recs = recommend.recommend(t.accounts, _facts(t), t.films)
-    audit.refresh_table(wh, "recommendations", recs)
+    stored = audit.refresh_table(wh, "recommendations", recommend.recommend(t.accounts, _facts(t), t.films))
+    # Fresh rows for the batch's users, taken from the snapshot just written rather than recomputed.
     users = t.play_requests.select("user_id")
-    return audit.refresh_table(wh, "recommendations", recs, keys=users, key_columns=("user_id",))
+    return audit.refresh_table(wh, "recommendations", stored, keys=users, key_columns=("user_id",))
 
 
 # Streams ---------------------------------------------------------------------------
