@@ -45,30 +45,66 @@ def user_film_plays(facts: DataFrame) -> DataFrame:
     return facts.groupBy("user_id", "film_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
-def _favorites(plays: DataFrame, films: DataFrame, item: Column, name: str, k: int) -> DataFrame:
-    items = films.select("film_id", item.alias(name))
-    per_item = plays.join(items, "film_id", "inner").where(F.col(name).isNotNull())
-    counted = per_item.groupBy("user_id", name).agg(F.sum("plays").alias("plays"))
-    ranked = top_k(counted, ["user_id"], [F.desc("plays"), F.asc(name)], k, "rank")
-    return ranked.select("user_id", name, "plays", F.col("rank").cast("int"))
+def all_favorites(plays: DataFrame, films: DataFrame) -> DataFrame:
+    """Every user's top genres, actors and directors in one aggregation and one ranking.
+
+    Each played film is exploded into tagged items (its distinct genres, its
+    distinct cast ids and its director), play counts are summed per (user,
+    item) with a map-side combine, and one window per (user, kind) ranks them.
+    Columns: user_id, kind ('genre', 'actor', 'director'), genre, item_id, plays, rank.
+    """
+    item = "struct<kind:string,genre:string,item_id:bigint>"
+    tagged = F.concat(
+        F.transform(F.array_distinct(F.coalesce("genres", F.array().cast("array<string>"))),
+                    lambda g: F.struct(F.lit("genre").alias("kind"), g.alias("genre"),
+                                       F.lit(None).cast("bigint").alias("item_id"))),
+        F.transform(F.array_distinct(F.coalesce("cast_ids", F.array().cast("array<bigint>"))),
+                    lambda a: F.struct(F.lit("actor").alias("kind"), F.lit(None).cast("string").alias("genre"),
+                                       a.alias("item_id"))),
+        F.when(F.col("director_id").isNotNull(),
+               F.array(F.struct(F.lit("director").alias("kind"), F.lit(None).cast("string").alias("genre"),
+                                F.col("director_id").alias("item_id"))))
+        .otherwise(F.array().cast(f"array<{item}>")),
+    )
+    items = films.select("film_id", F.explode(tagged).alias("it"))
+    counted = (
+        plays.join(items, "film_id", "inner")
+        .groupBy("user_id", "it")
+        .agg(F.sum("plays").alias("plays"))
+        .select("user_id", "it.kind", "it.genre", "it.item_id", "plays")
+    )
+    deepest = max(TOP_GENRES, TOP_ACTORS, TOP_DIRECTORS)
+    ranked = top_k(counted, ["user_id", "kind"], [F.desc("plays"), F.asc("genre"), F.asc("item_id")], deepest, "rank")
+    limit = (
+        F.when(F.col("kind") == "genre", TOP_GENRES)
+        .when(F.col("kind") == "actor", TOP_ACTORS)
+        .otherwise(TOP_DIRECTORS)
+    )
+    return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("int"))
 
 
-def favorite_genres(plays: DataFrame, films: DataFrame, k: int = TOP_GENRES) -> DataFrame:
-    """Each user's ``k`` most played genres; each distinct genre of a film counts its playbacks once.
+def favorite_genres(plays: DataFrame, films: DataFrame, favorites: DataFrame | None = None) -> DataFrame:
+    """Each user's top three genres; each distinct genre of a film counts its playbacks once.
 
-    ``plays`` is ``user_film_plays`` of the playback facts.
+    ``plays`` is ``user_film_plays`` of the playback facts; ``favorites`` an
+    already computed ``all_favorites``.  Columns: user_id, genre, plays, rank.
     """
-    return _favorites(plays, films, F.explode(F.array_distinct("genres")), "genre", k)
+    fav = all_favorites(plays, films) if favorites is None else favorites
+    return fav.where(F.col("kind") == "genre").select("user_id", "genre", "plays", "rank")
 
 
-def favorite_actors(plays: DataFrame, films: DataFrame, k: int = TOP_ACTORS) -> DataFrame:
-    """Each user's ``k`` most played actors (distinct cast ids of each played film)."""
-    return _favorites(plays, films, F.explode(F.array_distinct("cast_ids")), "actor_id", k)
+def favorite_actors(plays: DataFrame, films: DataFrame, favorites: DataFrame | None = None) -> DataFrame:
+    """Each user's top five actors (distinct cast ids of each played film).  Columns: user_id, actor_id, plays, rank."""
+    fav = all_favorites(plays, films) if favorites is None else favorites
+    return fav.where(F.col("kind") == "actor").select("user_id", F.col("item_id").alias("actor_id"), "plays", "rank")
 
 
-def favorite_directors(plays: DataFrame, films: DataFrame, k: int = TOP_DIRECTORS) -> DataFrame:
-    """Each user's ``k`` most played directors."""
-    return _favorites(plays, films, F.col("director_id"), "director_id", k)
+def favorite_directors(plays: DataFrame, films: DataFrame, favorites: DataFrame | None = None) -> DataFrame:
+    """Each user's top three directors.  Columns: user_id, director_id, plays, rank."""
+    fav = all_favorites(plays, films) if favorites is None else favorites
+    return fav.where(F.col("kind") == "director").select(
+        "user_id", F.col("item_id").alias("director_id"), "plays", "rank"
+    )
 
 
 # Genre subsets of size 0..3 of a sorted, distinct genre array ``g``, as SQL.
@@ -170,9 +206,10 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     seen = plays.select("user_id", "film_id")
     cands = candidate_films(films)
 
-    genres = favorite_genres(plays, films)
-    directors = favorite_directors(plays, films)
-    actors = favorite_actors(plays, films)
+    favorites = all_favorites(plays, films)
+    genres = favorite_genres(plays, films, favorites)
+    directors = favorite_directors(plays, films, favorites)
+    actors = favorite_actors(plays, films, favorites)
     prefs = user_preferences(users, genres, directors, actors)
 
     # Prefix length per user: k + number of distinct candidate films already seen.
