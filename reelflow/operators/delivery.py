@@ -146,14 +146,12 @@ def _route(play_requests, sessions, media_files, countries, cdn_servers, payment
     return routed.withColumn("status", status), cands, decisions
 
 
-def route_requests(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
-                   cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
-                   as_of: str | dt.date = "2025-12-31") -> DataFrame:
-    """Server and file per request, or 'session_conflict' / 'unavailable'.
+def route_table(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
+                cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
+                as_of: str | dt.date = "2025-12-31") -> DataFrame:
+    """Every routing decision of a batch in one table.
 
-    Lowest index wins, ties to the smallest server id; the file is the
-    smallest eligible file cached on that server.
-    Columns: request_id, status, server_id, file_id.
+    Columns: request_id, status, server_id, file_id (null unless routed), new_session.
     """
     routed, _, _ = _route(play_requests, sessions, media_files, countries, cdn_servers, payments, plans, as_of)
     is_routed = F.col("status") == "routed"
@@ -162,6 +160,21 @@ def route_requests(play_requests: DataFrame, sessions: DataFrame, media_files: D
         "status",
         F.when(is_routed, F.col("_best.server_id")).alias("server_id"),
         F.when(is_routed, F.col("_best.min_file")).alias("file_id"),
+        (is_routed & F.coalesce("new_session", F.lit(False))).alias("new_session"),
+    )
+
+
+def route_requests(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
+                   cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
+                   as_of: str | dt.date = "2025-12-31") -> DataFrame:
+    """Server and file per request, or 'session_conflict' / 'unavailable'.
+
+    Lowest index wins, ties to the smallest server id; the file is the
+    smallest eligible file cached on that server.
+    Columns: request_id, status, server_id, file_id.
+    """
+    return route_table(play_requests, sessions, media_files, countries, cdn_servers, payments, plans, as_of).drop(
+        "new_session"
     )
 
 
@@ -177,22 +190,12 @@ def score_servers(play_requests: DataFrame, sessions: DataFrame, media_files: Da
     return cands.join(keep, "request_id", "left_semi").select("request_id", "server_id", "km", "index", "files")
 
 
-def record_playbacks(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
-                     cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
-                     as_of: str | dt.date = "2025-12-31") -> DataFrame:
-    """The session and open playback rows that the routed requests add.
-
-    Columns: request_id, new_session, user_id, session_start, device_id,
-    session_end, lon, lat, play_start, play_end, file_id, server_id.
-    """
-    routed, _, _ = _route(play_requests, sessions, media_files, countries, cdn_servers, payments, plans, as_of)
-    ok = routed.where(F.col("status") == "routed").select(
-        "request_id", "new_session", F.col("_best.server_id").alias("server_id"),
-        F.col("_best.min_file").alias("file_id"),
-    )
+def playback_records(decisions: DataFrame, play_requests: DataFrame) -> DataFrame:
+    """Session and open playback rows of the routed requests of a decision table (see ``route_table``)."""
+    ok = decisions.where(F.col("status") == "routed").select("request_id", "new_session", "server_id", "file_id")
     return ok.join(play_requests, "request_id").select(
         "request_id",
-        F.coalesce("new_session", F.lit(False)).alias("new_session"),
+        "new_session",
         "user_id",
         "session_start",
         "device_id",
@@ -206,6 +209,18 @@ def record_playbacks(play_requests: DataFrame, sessions: DataFrame, media_files:
     )
 
 
+def record_playbacks(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
+                     cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
+                     as_of: str | dt.date = "2025-12-31") -> DataFrame:
+    """The session and open playback rows that the routed requests add.
+
+    Columns: request_id, new_session, user_id, session_start, device_id,
+    session_end, lon, lat, play_start, play_end, file_id, server_id.
+    """
+    decisions = route_table(play_requests, sessions, media_files, countries, cdn_servers, payments, plans, as_of)
+    return playback_records(decisions, play_requests)
+
+
 def reserve_bandwidth(routes: DataFrame, media_files: DataFrame, cdn_servers: DataFrame) -> DataFrame:
     """Free bandwidth of every server after debiting the bitrates routed to it.
 

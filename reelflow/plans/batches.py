@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import billing, catalog, delivery
 from ..operators.facts import PLAYBACK_KEY
+from ..session import checkpoint_root
 from ..sources.schemas import SCHEMAS
 from ..sources.snapshots import Warehouse
 from ..sources.tables import Tables
@@ -27,8 +28,11 @@ def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.dat
     output) add no rows and no debit.  Columns: request_id, status, server_id, file_id.
     """
     args = (t.play_requests, t.sessions, t.media_files, t.countries, t.cdn_servers, t.payments, t.plans, as_of)
-    routes = delivery.route_requests(*args)
-    records = delivery.record_playbacks(*args)
+    # Four tables derive from the decisions: decide once, in the shared checkpoint folder.
+    checkpoint_root(t.spark)
+    decisions = delivery.route_table(*args).checkpoint()
+    routes = decisions.drop("new_session")
+    records = delivery.playback_records(decisions, t.play_requests)
     fresh = records.join(t.playbacks.select(*PLAYBACK_KEY), list(PLAYBACK_KEY), "left_anti")
     new_sessions = (
         fresh.where("new_session")
@@ -55,7 +59,8 @@ def purchase_intake(t: Tables, warehouse: Warehouse, as_of: str | dt.date = "202
 
     Columns: request_id, user_id, status, plan_name, amount.
     """
-    decisions = billing.screen_purchases(t.purchase_requests, t.payments, t.plans, as_of)
+    checkpoint_root(t.spark)
+    decisions = billing.screen_purchases(t.purchase_requests, t.payments, t.plans, as_of).checkpoint()
     accepted = billing.accepted_requests(t.purchase_requests, decisions)
     upserts = billing.upsert_accounts(accepted, t.accounts, as_of)
     accounts = t.accounts.join(upserts.select("user_id"), "user_id", "left_anti").unionByName(upserts.drop("action"))
