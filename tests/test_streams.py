@@ -16,9 +16,14 @@ from reelflow.streaming import jobs
 from .conftest import assert_same_rows, data_dir, duck_views
 
 
-def split_into(folder_in: str, table: str, parts: int) -> list[str]:
-    """Cut a table into ``parts`` Parquet files, in file order, under a new folder; return the file paths."""
+def split_into(folder_in: str, table: str, parts: int, order_by: str | None = None) -> list[str]:
+    """Cut a table into ``parts`` Parquet files under a new folder; return the file paths.
+
+    Rows keep file order, or are sorted by ``order_by`` first.
+    """
     rows = pq.read_table(table_path(folder_in, table))
+    if order_by:
+        rows = rows.sort_by(order_by)
     out = tempfile.mkdtemp(prefix=f"run-arrivals-{table}-")
     step = -(-rows.num_rows // parts)
     paths = []
@@ -94,3 +99,16 @@ def test_stream_country_chart_equals_batch_chart(spark):
     got = jobs.latest_batch(spark, f"{run}/out")
     want = charts.chart_country(facts.playback_facts(t.playbacks, t.sessions, t.media_files), t.countries)
     assert_same_rows(got.collect(), want.collect(), got.columns, "stream_country_chart")
+
+
+def test_bandwidth_stream_with_a_dedup_horizon_equals_batch(spark):
+    """Rows arriving in logged_at order: late repeats beyond the horizon are dropped as late, being repeats."""
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    landing = arrive(split_into(folder, "playbacks", 3, order_by="logged_at"), 3)
+    run = tempfile.mkdtemp(prefix="run-bw-horizon-")
+    jobs.bandwidth_stream(spark, landing, t.media_files, t.cdn_servers, f"{run}/out", f"{run}/ck",
+                          files_per_batch=1, dedup_horizon="30 days")
+    got = jobs.bandwidth_totals(spark, f"{run}/out", t.cdn_servers)
+    want = duck_views(folder).sql(reference_sql()["bandwidth_stream"]).fetchall()
+    assert_same_rows(got.collect(), want, got.columns, "bandwidth_stream with horizon")
