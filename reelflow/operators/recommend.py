@@ -138,24 +138,34 @@ def candidate_films(films: DataFrame) -> DataFrame:
     )
 
 
-def genre_lists(cands: DataFrame) -> DataFrame:
-    """Rows (S, position, film attributes) of every list ``L_S``, positions from 1.
+def genre_lists(cands: DataFrame, depth: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows (S, position, film attributes) of every list ``L_S`` (positions from 1), and list sizes.
 
     position = films of ``L_S`` with more rating points + row number by id
     among films with equal points; both parts are computed per
-    (S, points), never over a whole list.
+    (S, points), never over a whole list.  With ``depth`` only positions up
+    to ``depth`` are kept, and a window group limit drops deeper rows inside
+    every task before the shuffle, so a (S, points) group holding a large
+    share of the catalog costs at most ``depth`` rows per task.
+    Returns (lists, sizes) with sizes (S, _size) the full list lengths.
     """
     exploded = cands.select("*", F.explode(genre_subsets("f_genres")).alias("S"))
     per_points = exploded.groupBy("S", "rp").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy("S").orderBy(F.desc("rp")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_points.select("S", "rp", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
-    by_id = Window.partitionBy("S", "rp").orderBy("film_id")
-    return (
-        exploded.withColumn("_r", F.row_number().over(by_id))
-        .join(offsets, ["S", "rp"])
+    sizes = per_points.groupBy("S").agg(F.sum("_n").alias("_size"))
+    if depth is None:
+        ranked = exploded.withColumn("_r", F.row_number().over(Window.partitionBy("S", "rp").orderBy("film_id")))
+    else:
+        ranked = top_k(exploded, ["S", "rp"], [F.asc("film_id")], depth, "_r")
+    lists = (
+        ranked.join(offsets, ["S", "rp"])
         .withColumn("position", (F.col("_off") + F.col("_r")).cast("long"))
         .drop("_off", "_r")
     )
+    if depth is not None:
+        lists = lists.where(F.col("position") <= depth)
+    return lists, sizes
 
 
 def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame, actors: DataFrame) -> DataFrame:
@@ -218,8 +228,8 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
         users.join(seen_cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", "left")
         .select("user_id", (F.lit(k) + F.coalesce("_seen", F.lit(0))).alias("_bound"))
     )
-    lists = genre_lists(cands).select("S", "position", "film_id")
-    list_sizes = lists.groupBy("S").agg(F.max("position").alias("_size"))
+    lists, list_sizes = genre_lists(cands)
+    lists = lists.select("S", "position", "film_id")
     wanted = (
         prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
         .join(bound, "user_id")
