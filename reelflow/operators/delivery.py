@@ -31,6 +31,14 @@ def _request_context(play_requests: DataFrame, countries: DataFrame, payments: D
     return located.join(plan.select("user_id", F.col("resolution").alias("plan_resolution")), "user_id", "inner")
 
 
+def file_bitrate(media_files: DataFrame) -> DataFrame:
+    """Bitrate every media file reserves while played, from its resolution.
+
+    Columns: file_id, resolution, bitrate.
+    """
+    return media_files.select("file_id", "resolution", bitrate("resolution").alias("bitrate"))
+
+
 def eligible_file_rows(play_requests: DataFrame, media_files: DataFrame, countries: DataFrame,
                        payments: DataFrame, plans: DataFrame, as_of: str | dt.date = "2025-12-31") -> DataFrame:
     """Eligible (request, file) rows with the request country and the file's servers and bitrate."""

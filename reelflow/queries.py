@@ -186,6 +186,10 @@ def _delivery_args(t: Tables):
     return (t.play_requests, t.sessions, t.media_files, t.countries, t.cdn_servers, t.payments, t.plans)
 
 
+def file_bitrate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.file_bitrate(_tables(spark, source_dir).media_files)
+
+
 def eligible_files(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return delivery.eligible_files(t.play_requests, t.media_files, t.countries, t.payments, t.plans)
