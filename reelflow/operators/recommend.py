@@ -1,22 +1,28 @@
 """Favorites and personal recommendations.
 
 Scoring every (user, film) pair grows as users x films.  ``recommend``
-instead generates an exact candidate set per user:
-
-* every unseen film by a favorite director or with a favorite actor (these
-  carry a bonus and are always scored), and
-* for every subset ``S`` of the user's top genres (the empty one included),
-  the first ``5 + seen`` films of the list ``L_S`` of films whose genres
-  contain ``S``, ordered by rating points then id; ``seen`` is the number of
-  distinct films the user has played.
-
-A film with no director or actor bonus whose top-genre overlap is ``S`` and
-that lies beyond that prefix is preceded in ``L_S`` by at least five unseen
-films that score at least as much and win the id tie-break, so it cannot be
-in the top five.  The prefix rows are fetched with an equi-join on
-(``S``, position) from a generated range of positions, never by filtering a
-product.  List positions are computed per (``S``, rating points) with
-offsets from the counts of higher points, so no window spans a whole list.
+instead generates an exact candidate set per user from three sources:
+
+* films with no favorite director or actor: for every subset ``S`` of the
+  user's top genres (the empty one included), the first ``5 + seen`` films
+  of the list ``L_S`` of films whose genres contain ``S``, ordered by
+  rating points then id; ``seen`` is the number of distinct films the user
+  has played;
+* films with exactly one favorite item ``x`` (director or actor): the first
+  ``5 + seen_x`` films of each list ``L_(S, x)`` of films containing ``S``
+  and ``x``; ``seen_x`` counts the user's played films with ``x``;
+* films with two or more favorite items: all of them, found through the
+  pairs of favorite items they share with the user.
+
+A film whose overlap with the user's favorites is ``S`` (plus at most one
+item ``x``) and that lies beyond the prefix of its list is preceded there by
+at least five unseen films that score at least as much and win the id
+tie-break, so it cannot be in the top five.  Prefix rows are fetched with an
+equi-join on (list, position) from a generated range of positions, never by
+filtering a product, so the work per user is bounded by its history, not by
+the size of a favorite actor's filmography.  List positions are computed
+per (list, rating points) with offsets from the counts of higher points, so
+no window spans a whole list.
 """
 
 from __future__ import annotations
@@ -138,36 +144,54 @@ def candidate_films(films: DataFrame) -> DataFrame:
     )
 
 
-def genre_lists(cands: DataFrame, depth: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows (S, position, film attributes) of every list ``L_S`` (positions from 1), and list sizes.
+def ranked_lists(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Position of every film in its lists, ordered by rating points (descending) then id.
 
-    position = films of ``L_S`` with more rating points + row number by id
-    among films with equal points; both parts are computed per
-    (S, points), never over a whole list.  With ``depth`` only positions up
-    to ``depth`` are kept, and a window group limit drops deeper rows inside
-    every task before the shuffle, so a (S, points) group holding a large
-    share of the catalog costs at most ``depth`` rows per task.
-    Returns (lists, sizes) with sizes (S, _size) the full list lengths.
+    ``rows`` holds (keys..., rp, film_id).  position = films of the list with
+    more rating points + row number by id among films with equal points; both
+    parts are computed per (list, points), never over a whole list.
+    Returns (lists, sizes): (keys..., position, film_id) and (keys..., _size).
     """
-    exploded = cands.select("*", F.explode(genre_subsets("f_genres")).alias("S"))
-    per_points = exploded.groupBy("S", "rp").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy("S").orderBy(F.desc("rp")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_points.select("S", "rp", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
-    sizes = per_points.groupBy("S").agg(F.sum("_n").alias("_size"))
-    if depth is None:
-        ranked = exploded.withColumn("_r", F.row_number().over(Window.partitionBy("S", "rp").orderBy("film_id")))
-    else:
-        ranked = top_k(exploded, ["S", "rp"], [F.asc("film_id")], depth, "_r")
-    lists = (
-        ranked.join(offsets, ["S", "rp"])
-        .withColumn("position", (F.col("_off") + F.col("_r")).cast("long"))
-        .drop("_off", "_r")
+    per_points = rows.groupBy(*keys, "rp").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*keys).orderBy(F.desc("rp")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_points.select(*keys, "rp", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
+    sizes = per_points.groupBy(*keys).agg(F.sum("_n").alias("_size"))
+    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "rp").orderBy("film_id")))
+    lists = ranked.join(offsets, [*keys, "rp"]).select(
+        *keys, (F.col("_off") + F.col("_r")).cast("long").alias("position"), "film_id"
     )
-    if depth is not None:
-        lists = lists.where(F.col("position") <= depth)
     return lists, sizes
 
 
+def genre_lists(cands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lists ``L_S``: films whose genres contain the subset ``S``."""
+    return ranked_lists(cands.select("film_id", "rp", F.explode(genre_subsets("f_genres")).alias("S")), ["S"])
+
+
+ITEM = "struct<kind:string,id:bigint>"
+
+
+def film_items(cands: DataFrame) -> Column:
+    """Sorted bonus items of a film: its director and its distinct cast, as (kind, id)."""
+    director = F.when(
+        F.col("director_id").isNotNull(),
+        F.array(F.struct(F.lit("director").alias("kind"), F.col("director_id").alias("id"))),
+    ).otherwise(F.array().cast(f"array<{ITEM}>"))
+    cast = F.transform("f_cast", lambda a: F.struct(F.lit("actor").alias("kind"), a.alias("id")))
+    return F.array_sort(F.concat(director, cast))
+
+
+_PAIRS_SQL = """IF(size({a}) >= 2,
+  flatten(transform(sequence(0, size({a}) - 2), i ->
+    transform(sequence(i + 1, size({a}) - 1), j -> named_struct('x', {a}[i], 'y', {a}[j])))),
+  cast(array() as array<struct<x:{item},y:{item}>>))"""
+
+
+def item_pairs(sorted_items: str) -> Column:
+    """All pairs (x < y) of a sorted item array column."""
+    return F.expr(_PAIRS_SQL.format(a=sorted_items, item=ITEM))
+
+
 def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame, actors: DataFrame) -> DataFrame:
     """One row per user: top-genre points map, sorted top genres, favorite directors and actors."""
     pts = F.element_at(F.array(*[F.lit(p) for p in GENRE_POINTS]), F.col("rank"))
@@ -222,49 +246,65 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     actors = favorite_actors(plays, films, favorites)
     prefs = user_preferences(users, genres, directors, actors)
 
-    # Prefix length per user: k + number of distinct candidate films already seen.
+    # Genre lists: a prefix of k + (films seen) per top-genre subset.
     seen_cands = seen.join(cands.select("film_id"), "film_id", "left_semi")
     bound = (
         users.join(seen_cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", "left")
         .select("user_id", (F.lit(k) + F.coalesce("_seen", F.lit(0))).alias("_bound"))
     )
+    subsets = prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
     lists, list_sizes = genre_lists(cands)
-    lists = lists.select("S", "position", "film_id")
     wanted = (
-        prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
-        .join(bound, "user_id")
+        subsets.join(bound, "user_id")
         .join(list_sizes, "S")
         .select("user_id", "S", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_bound", "_size"))).alias("position"))
     )
-    zero = F.lit(0)
-    by_genre = wanted.join(lists, ["S", "position"]).select("user_id", "film_id", zero.alias("_d"), zero.alias("_a"))
-    by_director = (
-        directors.select("user_id", "director_id")
-        .join(cands.select("director_id", "film_id"), "director_id")
-        .select("user_id", "film_id", F.lit(DIRECTOR_POINTS).alias("_d"), zero.alias("_a"))
+    by_genre = wanted.join(lists, ["S", "position"]).select("user_id", "film_id")
+
+    # Films with exactly one favorite item x: a prefix of k + (seen films with x) of each list L_(S, x).
+    items = cands.select("film_id", "rp", "f_genres", F.explode(film_items(cands)).alias("item"))
+    bonus_lists, bonus_sizes = ranked_lists(
+        items.select("film_id", "rp", "item", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "item"]
     )
-    cast_rows = cands.select(F.explode("f_cast").alias("actor_id"), "film_id")
-    by_actor = (
-        actors.select("user_id", "actor_id")
-        .join(cast_rows, "actor_id")
-        .select("user_id", "film_id", zero.alias("_d"), F.lit(ACTOR_POINTS).alias("_a"))
+    fav_items = directors.select(
+        "user_id", F.struct(F.lit("director").alias("kind"), F.col("director_id").alias("id")).alias("item")
+    ).unionByName(actors.select(
+        "user_id", F.struct(F.lit("actor").alias("kind"), F.col("actor_id").alias("id")).alias("item")
+    ))
+    seen_items = seen.join(items.select("film_id", "item"), "film_id").groupBy("user_id", "item").agg(
+        F.count(F.lit(1)).alias("_seen_x")
     )
+    wanted_bonus = (
+        fav_items.join(subsets, "user_id")
+        .join(seen_items, ["user_id", "item"], "left")
+        .join(bonus_sizes, ["S", "item"])
+        .select(
+            "user_id", "S", "item",
+            F.explode(F.sequence(F.lit(1).cast("long"),
+                                 F.least(F.lit(k) + F.coalesce("_seen_x", F.lit(0)), "_size"))).alias("position"),
+        )
+    )
+    by_item = wanted_bonus.join(bonus_lists, ["S", "item", "position"]).select("user_id", "film_id")
+
+    # Films with two or more favorite items: met through a pair of them, scored exactly.
+    film_pairs = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items")).select(
+        "film_id", F.explode(item_pairs("_items")).alias("p")
+    ).select("film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    user_pairs = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items")).select(
+        "user_id", F.explode(item_pairs("_items")).alias("p")
+    ).select("user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    by_pair = user_pairs.join(film_pairs, ["x", "y"]).select("user_id", "film_id")
+
     pairs = (
-        by_genre.unionByName(by_director)
-        .unionByName(by_actor)
-        .groupBy("user_id", "film_id")
-        .agg(F.max("_d").alias("_d"), F.sum("_a").alias("_a"))
+        by_genre.unionByName(by_item)
+        .unionByName(by_pair)
+        .distinct()
         .join(seen, ["user_id", "film_id"], "left_anti")
     )
     scored = (
-        pairs.join(cands.select("film_id", "f_genres", "rp"), "film_id")
-        .join(prefs.select("user_id", "genre_points"), "user_id")
-        .select(
-            "user_id",
-            "film_id",
-            (genre_points_column() + F.col("_d") + F.col("_a")).cast("long") + F.col("rp"),
-        )
-        .toDF("user_id", "film_id", "score")
+        pairs.join(cands, "film_id")
+        .join(prefs, "user_id")
+        .select("user_id", "film_id", score_column().alias("score"))
     )
     ranked = top_k(scored, ["user_id"], [F.desc("score"), F.asc("film_id")], k, "rank")
     return ranked.select("user_id", "film_id", "score", F.col("rank").cast("int"))
