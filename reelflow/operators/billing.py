@@ -23,8 +23,8 @@ def screen_purchases(purchase_requests: DataFrame, payments: DataFrame, plans: D
 
     First rule that applies: 'active_subscription' (last payment under 30
     days before ``as_of``, or an earlier request of the user in this batch was
-    accepted), 'card_expired' (expiry before ``as_of``'s month; a null field
-    never expires), 'unknown_plan', else 'accepted'.
+    accepted), 'card_expired' (expiry year before ``as_of``'s, or the same year
+    and an earlier month; a null field never expires a card on its own), 'unknown_plan', else 'accepted'.
     Columns: request_id, user_id, status, plan_name, amount.
     """
     as_of = to_date(as_of)
@@ -33,7 +33,8 @@ def screen_purchases(purchase_requests: DataFrame, payments: DataFrame, plans: D
     reqs = purchase_requests.select("request_id", "user_id", "card", norm("plan_name").alias("_req_plan"))
     y, m = as_of.year, as_of.month
     ey, em = F.col("card.expiry_year"), F.col("card.expiry_month")
-    expired = ey.isNotNull() & em.isNotNull() & ((ey < y) | ((ey == y) & (em < m)))
+    # Before (year, month) of as_of; a comparison that depends on a null field does not expire the card.
+    expired = F.coalesce(ey < y, F.lit(False)) | F.coalesce((ey == y) & (em < m), F.lit(False))
     recent = F.coalesce(F.datediff(F.lit(as_of), F.col("_last")) < ACTIVE_DAYS, F.lit(False))
     base = (
         reqs.join(last, "user_id", "left")

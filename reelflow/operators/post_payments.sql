@@ -2,8 +2,8 @@ WITH last_pay AS (SELECT user_id, max(paid_on) AS last_paid FROM payments WHERE
 base AS (
   SELECT r.request_id, r.user_id, p.plan_name AS matched_plan, p.price,
          CASE WHEN l.last_paid IS NOT NULL AND DATE '2025-12-31' - l.last_paid < 30 THEN 'active_subscription'
-              WHEN r.card.expiry_year IS NOT NULL AND r.card.expiry_month IS NOT NULL
-                   AND (r.card.expiry_year < 2025 OR (r.card.expiry_year = 2025 AND r.card.expiry_month < 12)) THEN 'card_expired'
+              WHEN coalesce(r.card.expiry_year < 2025, false)
+                   OR coalesce(r.card.expiry_year = 2025 AND r.card.expiry_month < 12, false) THEN 'card_expired'
               WHEN p.plan_name IS NULL THEN 'unknown_plan'
               ELSE 'accepted' END AS base_status
   FROM purchase_requests r

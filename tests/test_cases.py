@@ -199,11 +199,18 @@ def test_batch_accepts_one_purchase_per_user(spark):
              plan_name="Plus"),
         dict(request_id=4, user_id=2, first_name="C", last_name="D", email="e", default_card=5, card=card,
              plan_name="Legacy"),
+        # a past year expires the card even without a month
         dict(request_id=5, user_id=3, first_name="C", last_name="D", email="e", default_card=5,
              card=(7, 2020, None, "credit", "visa"), plan_name="Plus"),
+        # this year without a month, or no year at all: never expired
+        dict(request_id=6, user_id=4, first_name="C", last_name="D", email="e", default_card=5,
+             card=(8, 2025, None, "credit", "visa"), plan_name="Plus"),
+        dict(request_id=7, user_id=5, first_name="C", last_name="D", email="e", default_card=5,
+             card=(9, None, 1, "credit", "visa"), plan_name="Plus"),
     ])
     out = {r.request_id: r.status for r in billing.screen_purchases(req, payments, plans).collect()}
-    assert out == {1: "card_expired", 2: "accepted", 3: "active_subscription", 4: "unknown_plan", 5: "accepted"}
+    assert out == {1: "card_expired", 2: "accepted", 3: "active_subscription", 4: "unknown_plan", 5: "card_expired",
+                   6: "accepted", 7: "accepted"}
 
 
 def test_session_conflicts_and_ownership(spark):
