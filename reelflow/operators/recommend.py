@@ -11,11 +11,13 @@ instead generates an exact candidate set per user from three sources:
 * films with exactly one favorite item ``x`` (director or actor): the first
   ``5 + seen_x`` films of each list ``L_(S, x)`` of films containing ``S``
   and ``x``; ``seen_x`` counts the user's played films with ``x``;
-* films with two or more favorite items: all of them, found through the
-  pairs of favorite items they share with the user.
+* films with exactly two favorite items ``x`` and ``y``: the first
+  ``5 + seen_xy`` films of each list ``L_(S, x, y)``;
+* films with three or more favorite items: all of them, found through the
+  triples of favorite items they share with the user.
 
-A film whose overlap with the user's favorites is ``S`` (plus at most one
-item ``x``) and that lies beyond the prefix of its list is preceded there by
+A film whose overlap with the user's favorites is ``S`` (plus at most two
+items) and that lies beyond the prefix of its list is preceded there by
 at least five unseen films that score at least as much and win the id
 tie-break, so it cannot be in the top five.  Prefix rows are fetched with an
 equi-join on (list, position) from a generated range of positions, never by
@@ -192,6 +194,18 @@ def item_pairs(sorted_items: str) -> Column:
     return F.expr(_PAIRS_SQL.format(a=sorted_items, item=ITEM))
 
 
+_TRIPLES_SQL = """IF(size({a}) >= 3,
+  flatten(transform(sequence(0, size({a}) - 3), i ->
+    flatten(transform(sequence(i + 1, size({a}) - 2), j ->
+      transform(sequence(j + 1, size({a}) - 1), k -> named_struct('x', {a}[i], 'y', {a}[j], 'z', {a}[k])))))),
+  cast(array() as array<struct<x:{item},y:{item},z:{item}>>))"""
+
+
+def item_triples(sorted_items: str) -> Column:
+    """All triples (x < y < z) of a sorted item array column."""
+    return F.expr(_TRIPLES_SQL.format(a=sorted_items, item=ITEM))
+
+
 def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame, actors: DataFrame) -> DataFrame:
     """One row per user: top-genre points map, sorted top genres, favorite directors and actors."""
     pts = F.element_at(F.array(*[F.lit(p) for p in GENRE_POINTS]), F.col("rank"))
@@ -286,18 +300,48 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     )
     by_item = wanted_bonus.join(bonus_lists, ["S", "item", "position"]).select("user_id", "film_id")
 
-    # Films with two or more favorite items: met through a pair of them, scored exactly.
-    film_pairs = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items")).select(
-        "film_id", F.explode(item_pairs("_items")).alias("p")
-    ).select("film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-    user_pairs = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items")).select(
-        "user_id", F.explode(item_pairs("_items")).alias("p")
-    ).select("user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-    by_pair = user_pairs.join(film_pairs, ["x", "y"]).select("user_id", "film_id")
+    # Films with exactly two favorite items x, y: a prefix of k + (seen films with both) of each L_(S, x, y).
+    film_sets = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items"))
+    film_pairs = film_sets.select("film_id", F.explode(item_pairs("_items")).alias("p")).select(
+        "film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    )
+    pair_lists, pair_sizes = ranked_lists(
+        film_pairs.join(cands.select("film_id", "rp", "f_genres"), "film_id")
+        .select("film_id", "rp", "x", "y", F.explode(genre_subsets("f_genres")).alias("S")),
+        ["S", "x", "y"],
+    )
+    user_sets = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items"))
+    user_pairs = user_sets.select("user_id", F.explode(item_pairs("_items")).alias("p")).select(
+        "user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    )
+    seen_pairs = seen.join(film_pairs, "film_id").groupBy("user_id", "x", "y").agg(
+        F.count(F.lit(1)).alias("_seen_xy")
+    )
+    wanted_pair = (
+        user_pairs.join(subsets, "user_id")
+        .join(pair_sizes, ["S", "x", "y"])
+        .join(seen_pairs, ["user_id", "x", "y"], "left")
+        .select(
+            "user_id", "S", "x", "y",
+            F.explode(F.sequence(F.lit(1).cast("long"),
+                                 F.least(F.lit(k) + F.coalesce("_seen_xy", F.lit(0)), "_size"))).alias("position"),
+        )
+    )
+    by_pair = wanted_pair.join(pair_lists, ["S", "x", "y", "position"]).select("user_id", "film_id")
+
+    # Films with three or more favorite items: met through a triple of them, scored exactly.
+    film_triples = film_sets.select("film_id", F.explode(item_triples("_items")).alias("t")).select(
+        "film_id", F.col("t.x").alias("x"), F.col("t.y").alias("y"), F.col("t.z").alias("z")
+    )
+    user_triples = user_sets.select("user_id", F.explode(item_triples("_items")).alias("t")).select(
+        "user_id", F.col("t.x").alias("x"), F.col("t.y").alias("y"), F.col("t.z").alias("z")
+    )
+    by_triple = user_triples.join(film_triples, ["x", "y", "z"]).select("user_id", "film_id")
 
     pairs = (
         by_genre.unionByName(by_item)
         .unionByName(by_pair)
+        .unionByName(by_triple)
         .distinct()
         .join(seen, ["user_id", "film_id"], "left_anti")
     )
