@@ -150,17 +150,40 @@ def ranked_lists(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame
     """Position of every film in its lists, ordered by rating points (descending) then id.
 
     ``rows`` holds (keys..., rp, film_id).  position = films of the list with
-    more rating points + row number by id among films with equal points; both
-    parts are computed per (list, points), never over a whole list.
+    more rating points + films of the same points with a smaller id + 1.
+    The rows are range-partitioned and sorted by (list, points, id), so a
+    (list, points) group holding a large share of the catalog is split by id
+    across many partitions.  Inside a partition a row's rank in its group is
+    its row id minus the group's first row id there (ids follow the sorted
+    order); the counts of the earlier partitions of the same group and of
+    the groups with more points are added from small count tables.  No
+    window or task ever holds a whole group.
     Returns (lists, sizes): (keys..., position, film_id) and (keys..., _size).
     """
-    per_points = rows.groupBy(*keys, "rp").agg(F.count(F.lit(1)).alias("_n"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*keys, F.desc("rp"), F.asc("film_id")]
+    split = (
+        rows.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    per_part = split.groupBy(*keys, "rp", "_pid").agg(
+        F.count(F.lit(1)).alias("_np"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy(*keys, "rp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn("_poff", F.coalesce(F.sum("_np").over(earlier), F.lit(0)))
+    per_points = per_part.groupBy(*keys, "rp").agg(F.sum("_np").alias("_n"))
     higher = Window.partitionBy(*keys).orderBy(F.desc("rp")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_points.select(*keys, "rp", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
     sizes = per_points.groupBy(*keys).agg(F.sum("_n").alias("_size"))
-    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "rp").orderBy("film_id")))
-    lists = ranked.join(offsets, [*keys, "rp"]).select(
-        *keys, (F.col("_off") + F.col("_r")).cast("long").alias("position"), "film_id"
+    starts = per_part.join(offsets, [*keys, "rp"]).select(
+        *keys, "rp", "_pid", "_first", (F.col("_off") + F.col("_poff")).alias("_before")
+    )
+    lists = split.join(starts, [*keys, "rp", "_pid"]).select(
+        *keys,
+        (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long").alias("position"),
+        "film_id",
     )
     return lists, sizes
 
@@ -240,14 +263,14 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     """Best ``k`` unseen films of every account.  Columns: user_id, film_id, score, rank.
 
     ``facts`` are the playback facts; they are reduced once to play counts per
-    (user, film), which feed the three favorite lists and the seen set.
-    Candidate paths emit light (user, film, director points, actor points)
-    rows; they are summed per pair with map-side partial aggregation, the
-    seen pairs are removed on the same partitioning, and only then are the
-    film attributes and user preferences joined for the final score.
+    (user, film), which feed the favorites and the seen set.  All candidate
+    lists (genre subset, plus no item, one favorite item or an item pair) are
+    ranked together and read with one equi-join on (list, position); the
+    candidate pairs are de-duplicated, the seen ones removed, and only then
+    are film attributes and user preferences joined for the final score.
     """
     users = accounts.select("user_id").distinct()
-    # Five branches read the play counts; write them once to the shared
+    # Several branches read the play counts; write them once to the shared
     # checkpoint folder instead of re-deriving the facts in every branch.
     checkpoint_root(accounts.sparkSession)
     plays = user_film_plays(facts).checkpoint()
@@ -259,75 +282,54 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     directors = favorite_directors(plays, films, favorites)
     actors = favorite_actors(plays, films, favorites)
     prefs = user_preferences(users, genres, directors, actors)
-
-    # Genre lists: a prefix of k + (films seen) per top-genre subset.
-    seen_cands = seen.join(cands.select("film_id"), "film_id", "left_semi")
-    bound = (
-        users.join(seen_cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", "left")
-        .select("user_id", (F.lit(k) + F.coalesce("_seen", F.lit(0))).alias("_bound"))
-    )
     subsets = prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
-    lists, list_sizes = genre_lists(cands)
-    wanted = (
-        subsets.join(bound, "user_id")
-        .join(list_sizes, "S")
-        .select("user_id", "S", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_bound", "_size"))).alias("position"))
-    )
-    by_genre = wanted.join(lists, ["S", "position"]).select("user_id", "film_id")
 
-    # Films with exactly one favorite item x: a prefix of k + (seen films with x) of each list L_(S, x).
-    items = cands.select("film_id", "rp", "f_genres", F.explode(film_items(cands)).alias("item"))
-    bonus_lists, bonus_sizes = ranked_lists(
-        items.select("film_id", "rp", "item", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "item"]
+    none = F.struct(F.lit("none").alias("kind"), F.lit(0).cast("bigint").alias("id"))
+    items = cands.select("film_id", F.explode(film_items(cands)).alias("item"))
+    film_sets = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items"))
+    film_pairs = film_sets.select("film_id", F.explode(item_pairs("_items")).alias("p")).select(
+        "film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
     fav_items = directors.select(
         "user_id", F.struct(F.lit("director").alias("kind"), F.col("director_id").alias("id")).alias("item")
     ).unionByName(actors.select(
         "user_id", F.struct(F.lit("actor").alias("kind"), F.col("actor_id").alias("id")).alias("item")
     ))
-    seen_items = seen.join(items.select("film_id", "item"), "film_id").groupBy("user_id", "item").agg(
-        F.count(F.lit(1)).alias("_seen_x")
-    )
-    wanted_bonus = (
-        fav_items.join(subsets, "user_id")
-        .join(seen_items, ["user_id", "item"], "left")
-        .join(bonus_sizes, ["S", "item"])
-        .select(
-            "user_id", "S", "item",
-            F.explode(F.sequence(F.lit(1).cast("long"),
-                                 F.least(F.lit(k) + F.coalesce("_seen_x", F.lit(0)), "_size"))).alias("position"),
-        )
+    user_sets = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items"))
+    user_pairs = user_sets.select("user_id", F.explode(item_pairs("_items")).alias("p")).select(
+        "user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
-    by_item = wanted_bonus.join(bonus_lists, ["S", "item", "position"]).select("user_id", "film_id")
 
-    # Films with exactly two favorite items x, y: a prefix of k + (seen films with both) of each L_(S, x, y).
-    film_sets = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items"))
-    film_pairs = film_sets.select("film_id", F.explode(item_pairs("_items")).alias("p")).select(
-        "film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    # Every list L_(S, x, y): films containing the genres S and the items x and y ("none" when absent).
+    film_keys = (
+        cands.select("film_id", none.alias("x"), none.alias("y"))
+        .unionByName(items.select("film_id", F.col("item").alias("x"), none.alias("y")))
+        .unionByName(film_pairs)
     )
-    pair_lists, pair_sizes = ranked_lists(
-        film_pairs.join(cands.select("film_id", "rp", "f_genres"), "film_id")
-        .select("film_id", "rp", "x", "y", F.explode(genre_subsets("f_genres")).alias("S")),
+    lists, sizes = ranked_lists(
+        film_keys.join(cands.select("film_id", "rp", "f_genres"), "film_id").select(
+            "film_id", "rp", "x", "y", F.explode(genre_subsets("f_genres")).alias("S")
+        ),
         ["S", "x", "y"],
     )
-    user_sets = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items"))
-    user_pairs = user_sets.select("user_id", F.explode(item_pairs("_items")).alias("p")).select(
-        "user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    # Lists each user reads, with a prefix of k + (films the user has seen that contain x and y).
+    user_keys = (
+        users.select("user_id", none.alias("x"), none.alias("y"))
+        .unionByName(fav_items.select("user_id", F.col("item").alias("x"), none.alias("y")))
+        .unionByName(user_pairs)
     )
-    seen_pairs = seen.join(film_pairs, "film_id").groupBy("user_id", "x", "y").agg(
-        F.count(F.lit(1)).alias("_seen_xy")
-    )
-    wanted_pair = (
-        user_pairs.join(subsets, "user_id")
-        .join(pair_sizes, ["S", "x", "y"])
-        .join(seen_pairs, ["user_id", "x", "y"], "left")
+    seen_keys = seen.join(film_keys, "film_id").groupBy("user_id", "x", "y").agg(F.count(F.lit(1)).alias("_seen"))
+    wanted = (
+        user_keys.join(subsets, "user_id")
+        .join(sizes, ["S", "x", "y"])
+        .join(seen_keys, ["user_id", "x", "y"], "left")
         .select(
             "user_id", "S", "x", "y",
             F.explode(F.sequence(F.lit(1).cast("long"),
-                                 F.least(F.lit(k) + F.coalesce("_seen_xy", F.lit(0)), "_size"))).alias("position"),
+                                 F.least(F.lit(k) + F.coalesce("_seen", F.lit(0)), "_size"))).alias("position"),
         )
     )
-    by_pair = wanted_pair.join(pair_lists, ["S", "x", "y", "position"]).select("user_id", "film_id")
+    from_lists = wanted.join(lists, ["S", "x", "y", "position"]).select("user_id", "film_id")
 
     # Films with three or more favorite items: met through a triple of them, scored exactly.
     film_triples = film_sets.select("film_id", F.explode(item_triples("_items")).alias("t")).select(
@@ -338,13 +340,7 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     )
     by_triple = user_triples.join(film_triples, ["x", "y", "z"]).select("user_id", "film_id")
 
-    pairs = (
-        by_genre.unionByName(by_item)
-        .unionByName(by_pair)
-        .unionByName(by_triple)
-        .distinct()
-        .join(seen, ["user_id", "film_id"], "left_anti")
-    )
+    pairs = from_lists.unionByName(by_triple).distinct().join(seen, ["user_id", "film_id"], "left_anti")
     scored = (
         pairs.join(cands, "film_id")
         .join(prefs, "user_id")
