@@ -143,3 +143,17 @@ def test_reserving_then_releasing_restores_bandwidth(spark):
     )
     kept = {r.server_id: r.kept for r in repeats.collect()}
     assert {s: restored[s] + kept.get(s, 0) for s in restored} == original
+
+
+def test_reader_refuses_a_changed_type(spark):
+    import pyarrow as pa
+
+    from reelflow.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="run-typed-")
+    plans = pq.read_table(table_path(data_dir("sf0.001"), "plans"))
+    # price stored as a double instead of decimal(7,2)
+    plans = plans.set_column(plans.schema.get_field_index("price"), "price", plans.column("price").cast(pa.float64()))
+    pq.write_table(plans, table_path(folder, "plans"))
+    with pytest.raises(SchemaMismatch, match="price"):
+        read_table(spark, folder, "plans")
