@@ -318,7 +318,29 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
         .unionByName(fav_items.select("user_id", F.col("item").alias("x"), none.alias("y")))
         .unionByName(user_pairs)
     )
-    seen_keys = seen.join(film_keys, "film_id").groupBy("user_id", "x", "y").agg(F.count(F.lit(1)).alias("_seen"))
+    # Seen films per list: only the lists made of the favorites a seen film actually shares with its viewer.
+    matched = (
+        seen.join(cands.select("film_id"), "film_id", "left_semi")
+        .join(film_sets, "film_id", "left")
+        .join(user_sets.withColumnRenamed("_items", "_favs"), "user_id", "left")
+        .select(
+            "user_id",
+            F.array_sort(F.array_intersect(F.coalesce("_items", F.array().cast(f"array<{ITEM}>")),
+                                           F.coalesce("_favs", F.array().cast(f"array<{ITEM}>")))).alias("_m"),
+        )
+    )
+    seen_keys = (
+        matched.select(
+            "user_id",
+            F.explode(F.concat(
+                F.array(F.struct(none.alias("x"), none.alias("y"))),
+                F.transform("_m", lambda m: F.struct(m.alias("x"), none.alias("y"))),
+                item_pairs("_m"),
+            )).alias("key"),
+        )
+        .groupBy("user_id", F.col("key.x").alias("x"), F.col("key.y").alias("y"))
+        .agg(F.count(F.lit(1)).alias("_seen"))
+    )
     wanted = (
         user_keys.join(subsets, "user_id")
         .join(sizes, ["S", "x", "y"])
