@@ -2,6 +2,8 @@
 
 The terms are words and the beginnings of words, so that inflected forms count
 together; those that occur most unevenly among toxic and other examples are kept.
+The empty beginning, which all words share, is always among them: its frequency is
+the length of the text, so that one harsh word in a long text weighs less.
 Examples are stored in blocks, with the largest weight of every term in each
 block.  For a text, the block maxima bound the cosine with any example of a
 block; blocks are scored in falling order of that bound until it falls below the
@@ -34,6 +36,8 @@ PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 64
 KNOWN_WORDS = 400_000
+# Cosines this close count as equal.
+ROUNDING = 1e-6
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -41,7 +45,14 @@ LETTERS = re.compile(r"[^\W\d_]+")
 def terms(word: str) -> set[str]:
     """The words in a piece of text without white space, lower-cased, and their beginnings (marked by a star)."""
     found = LETTERS.findall(word.lower())
-    return {*found, *(w[:n] + "*" for w in found for n in PREFIXES if len(w) >= n)}
+    return {"", *found, *(w[:n] + "*" for w in found for n in PREFIXES if len(w) >= n)}
+
+
+def weigh(found, times, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and their TF-IDF weights, scaled to length 1."""
+    at = np.asarray(found, np.int64)
+    w = (1 + np.log(np.asarray(times, np.float64))) * idf[at]
+    return at, w / np.sqrt((w**2).sum())
 
 
 @dataclass
@@ -58,25 +69,24 @@ class Model:
     shift: float = 0.0
 
     def __post_init__(self) -> None:
+        # Examples with the same strongest terms stand together, which keeps the block maxima tight.
+        strongest = np.argsort(-self.weights, axis=1, kind="stable")[:, :4]
+        order = np.lexsort(strongest.T[::-1]) if len(self.ids) else np.empty(0, np.int64)
+        self.weights, self.toxic, self.ids = self.weights[order], self.toxic[order], self.ids[order]
         starts = np.arange(0, len(self.weights), BLOCK)
-        self.maxima = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros((0, len(self.idf)), np.float32)
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array(sorted(counts), np.int64)
-        w = (1 + np.log([counts[i] for i in at])) * self.idf[at] if len(at) else np.empty(0)
-        return at, w / (np.sqrt((w**2).sum()) or 1)
+        self.maxima = np.maximum.reduceat(self.weights, starts).T.copy() if len(starts) else np.zeros((len(self.idf), 0), np.float32)
 
     def nearest(self, at: np.ndarray, w: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that have any term in common with the vector, ties by row."""
-        bounds = self.maxima[:, at] @ w
+        """Rows and cosines of the nearest examples; of equally near ones those in blocks with the higher bound, then by row."""
+        bounds = w @ self.maxima[at]
         rows, scores = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(rows) == NEIGHBOURS and bounds[block] < scores[-1]):
+            if len(rows) == NEIGHBOURS and bounds[block] < scores[-1] + ROUNDING:
                 break
             own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.weights)))
             own = own[own != leave]
             s = self.weights[np.ix_(own, at)] @ w
-            rows, scores = np.concatenate([rows, own[s > 0]]), np.concatenate([scores, s[s > 0]])
+            rows, scores = np.concatenate([rows, own]), np.concatenate([scores, s])
             top = np.lexsort((rows, -scores))[:NEIGHBOURS]
             rows, scores = rows[top], scores[top]
         return rows, scores
@@ -90,10 +100,10 @@ class Model:
 
     def calibrate(self) -> None:
         """Fits slope and shift on the examples, each judged by the others."""
-        votes, known = np.empty(len(self.weights)), {}
+        votes = np.empty(len(self.weights))
         for i, row in enumerate(self.weights):
             at = np.flatnonzero(row)
-            votes[i] = self.vote(*self.nearest(at, row[at].astype(float), i)) if len(at) else self.prior
+            votes[i] = self.vote(*self.nearest(at, row[at].astype(float), i))
         x = np.column_stack([votes, np.ones(len(votes))])
         # One more example of either class at the extremes keeps the curve finite where the votes separate the classes.
         x, y = np.vstack([x, [[0, 1], [1, 1]]]), np.append(self.toxic, [0.0, 1.0])
@@ -156,7 +166,7 @@ def select_terms(examples: DataFrame) -> dict[str, int]:
     # The empty term is in every example.
     whole = counts.filter("term = ''").first()
     if whole is None or not whole["bad"] or not whole["good"]:
-        return {}
+        return {"": 0}
     bad, good = whole["bad"], whole["good"]
     share = (F.col("bad") + F.col("good") + 1) / (bad + good + 2)
     deviation = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
@@ -169,7 +179,7 @@ def select_terms(examples: DataFrame) -> dict[str, int]:
         .limit(MOST_TERMS)
         .collect()
     )
-    return {r["term"]: i for i, r in enumerate(best)}
+    return {"": 0, **{r["term"]: i for i, r in enumerate(best, 1)}}
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -197,17 +207,14 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # At most MOST_EXAMPLES short rows of term counts.
     rows = _term_counts(examples, numbers).join(F.broadcast(taught), "doc_id").orderBy("doc_id").toPandas()
     toxic = rows["toxic"].to_numpy(np.float64)
-    known = rows["terms"].map(len).to_numpy() > 0
-    plain = toxic[~known]
-    model = Model(
-        numbers, idf, np.zeros((int(known.sum()), len(numbers)), np.float32), toxic[known], rows["doc_id"].to_numpy()[known],
-        float(plain.mean()) if len(plain) else float(toxic.mean()) if len(toxic) else 0.0,
-    )
-    for row, found, times in zip(model.weights, rows["terms"][known], rows["counts"][known]):
-        at, w = model.vector(dict(zip(found, times)))
+    known = rows["terms"].map(len).to_numpy() > 1
+    plain = toxic[~known] if not known.all() else toxic
+    weights = np.zeros((int(known.sum()), len(numbers)), np.float32)
+    for row, found, times in zip(weights, rows["terms"][known], rows["counts"][known]):
+        at, w = weigh(found, times, idf)
         row[at] = w
-    model.__post_init__()
-    if 0 < toxic.sum() < len(toxic):
+    model = Model(numbers, idf, weights, toxic[known], rows["doc_id"].to_numpy()[known], float(plain.mean()) if len(plain) else 0.0)
+    if len(model.toxic):
         model.calibrate()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -216,11 +223,11 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for frame in frames:
             scores, evidence = [], []
             for found, times in zip(frame["terms"], frame["counts"]):
-                if not len(found):
+                if len(found) < 2 or not len(model.toxic):  # nothing but its length is known
                     scores.append(model.prior)
                     evidence.append([])
                     continue
-                near, cosines = model.nearest(*model.vector(dict(zip(found, times))))
+                near, cosines = model.nearest(*weigh(found, times, model.idf))
                 scores.append(model.probability(model.vote(near, cosines)))
                 evidence.append(model.ids[near[model.toxic[near] == 1]][:3])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores, "evidence": evidence})
