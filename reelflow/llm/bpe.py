@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, models
 from .rows import slices, texts
 
 # Words whose ids a Python worker remembers since the table was last renewed; as many again stay from before.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 
 # The characters that regular expressions of the tokenizer treat as white space.
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
