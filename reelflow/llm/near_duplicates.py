@@ -6,12 +6,13 @@ pairs with overlapping sketches; the smallest values of both sketches together
 are a sample of the union and estimate the similarity; pairs that may reach the
 threshold are confirmed on the full sets.
 
-Nothing here grows with the square of a group of copies.  Documents with equal
-sets are one class from the start.  Two similar classes share many retained
-values, so each may leave out those that are most common in the corpus and still
-meets the other in a list.  In a list, classes are first compared with one
-member only; those found similar form a component, and only classes of different
-components are compared further.
+Documents with equal sets are one class from the start.  Two similar classes
+share many retained values, so each may leave out those that are most common in
+the corpus and still meets the other in a list.  In a list, all classes are first
+compared with one central member only; those found similar form a component.
+Where a list still spans several components, its members are compared block by
+block within tasks, which return only the links that join components.  No step
+puts out all pairs of a group or gathers a whole group in one task.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ WORDS = 5
 SKETCH = 64
 # Chance that a similar pair's sketches agree less than assumed.
 MISS = 1e-9
-# Members of a list that all others are compared with before the remaining pairs are.
-CENTRES = 3
+# Turns in which the members of a list are compared with one of them, before blocks are compared.
+CENTRES = 2
+# Members of a list in a block; a task compares two blocks at a time.
+BLOCK = 1024
+# Shingles that are compared at once in a block.
+COLUMNS = 8192
 KNOWN_WORDS = 400_000
 # Document ids that are sent to every task; above it documents and ids are joined by a shuffle.
 SENT_IDS = 1_000_000
@@ -98,7 +103,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def shared_values(classes: DataFrame, similarity: int) -> DataFrame:
-    """Inverted lists: ``value`` and the ``doc_id`` of the classes that need to be found by it.
+    """Inverted lists: ``value`` and the ``doc_id`` of the classes that need to be found by it, with how many values each has in common with others (``shared``).
 
     Of its values a class takes the rarest, as many as guarantee that it meets
     every similar class in one of them; values of one class alone lead nowhere.
@@ -114,8 +119,8 @@ def shared_values(classes: DataFrame, similarity: int) -> DataFrame:
     return (
         mine.withColumn("take", take.cast("int"))
         .filter("take > 0")
-        .select("doc_id", F.explode(F.slice("v", 1, F.col("take"))).alias("v"))
-        .select(F.col("v.value").alias("value"), "doc_id")
+        .select("doc_id", F.size("v").alias("shared"), F.explode(F.slice("v", 1, F.col("take"))).alias("v"))
+        .select(F.col("v.value").alias("value"), "doc_id", "shared")
     )
 
 
@@ -161,6 +166,67 @@ class Verifier:
         return full.filter(similar("whole_a", "whole_b")).select("a", "b")
 
 
+def similar_in_block(cell: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Links (a, b) that join different components of the classes in ``cell``: a spanning forest of all similar pairs.
+
+    ``cell`` has doc_id, component, the number of the ``block`` and the ``whole``
+    set.  Of two blocks only pairs across them are compared, as each also meets itself.
+    """
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    ids, component, block = (cell[c].to_numpy() for c in ("doc_id", "component", "block"))
+    sets = [np.frombuffer(w, np.uint64) for w in cell["whole"]]
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Only shingles of several members count for an intersection; they are numbered anew.
+    number = np.cumsum(times > 1) - 1
+    row, column = row[times[column] > 1], number[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    # The largest component is not compared with itself.
+    names, count = np.unique(component, return_counts=True)
+    few = np.flatnonzero(component != names[count.argmax()])
+    both = np.zeros((len(few), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        lo, hi = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        held[row[lo:hi], column[lo:hi] - start] = 1
+        both += held[few] @ held.T
+    alike = 100 * both >= similarity * (sizes[few][:, None] + sizes[None, :] - both)
+    if block.min() != block.max():
+        alike &= block[few][:, None] != block[None, :]
+    out = []
+    for i, j in zip(*np.nonzero(alike)):
+        x, y = root(component[few[i]]), root(component[j])
+        if x != y:
+            parent[x] = y
+            out.append((ids[few[i]], ids[j]))
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def compare_blocks(left: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links between different components within the lists ``left`` (value, doc_id, component)."""
+    mark = F.xxhash64("doc_id")
+    lists = left.groupBy("value").agg(F.count("*").alias("n"), F.bit_xor(mark).alias("x"), F.sum(F.shiftright(mark, 24)).alias("y"))
+    # Lists of the same members lead to the same links.
+    lists = lists.groupBy("n", "x", "y").agg(F.min("value").alias("value")).select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    cells = (
+        left.join(lists, "value")
+        .withColumn("block", F.pmod(mark, F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("value", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "doc_id", "component", "block")
+    )
+    return cells.join(sets, "doc_id").groupBy("value", "p", "q").applyInPandas(
+        lambda cell: similar_in_block(cell, similarity), "a long, b long"
+    )
+
+
 def links(docs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """``node`` and ``component`` of all classes that hang together with a smaller one."""
     lists = cut_lineage(shared_values(classes, similarity))
@@ -168,32 +234,27 @@ def links(docs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     found = lists.sparkSession.createDataFrame([], "a long, b long")
     labelled = lists.withColumn("component", F.col("doc_id"))
     for turn in range(CENTRES + 1):
+        # The most central member has the fewest values of its own.
+        central = F.struct(-F.col("shared") if turn == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
         # Lists whose members all hang together already have nothing left to compare.
-        spread = labelled.groupBy("value").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("o"), "doc_id", "component")).alias("centre"),
-        ).filter("low < high").select("value", F.col("centre.doc_id").alias("centre"), F.col("centre.component").alias("of"))
+        spread = (
+            labelled.groupBy("value")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(central).alias("centre"))
+            .filter("low < high")
+            .select("value", F.col("centre.doc_id").alias("centre"), F.col("centre.component").alias("of"))
+        )
         left = labelled.join(spread, "value")
         if turn < CENTRES:
             pairs = left.filter("component <> of").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+            more = cut_lineage(verify(pairs.distinct()))
         else:
-            groups = left.select("value", "component").distinct()
-            sides = groups.alias("x").join(groups.alias("y"), "value").filter("x.component < y.component")
-            sides = sides.select("value", F.col("x.component").alias("p"), F.col("y.component").alias("q"))
-            member = left.select("value", "doc_id", "component")
-            pairs = (
-                sides.join(member.select("value", F.col("component").alias("p"), F.col("doc_id").alias("d")), ["value", "p"])
-                .join(member.select("value", F.col("component").alias("q"), F.col("doc_id").alias("e")), ["value", "q"])
-                .select(F.least("d", "e").alias("a"), F.greatest("d", "e").alias("b"))
-            )
-        more = cut_lineage(verify(pairs.distinct()))
+            more = cut_lineage(compare_blocks(left.select("value", "doc_id", "component"), verify.sets, similarity))
         if not more.isEmpty():
-            found = found.union(more)
-            nodes = components(found)
-            # A component is one link for each further member from here on.
+            nodes = components(found.union(more))
+            # From here on a component is one link for each further member.
             found = nodes.select(F.col("component").alias("a"), F.col("node").alias("b"))
             labelled = lists.join(nodes, lists["doc_id"] == nodes["node"], "left").select(
-                "value", "doc_id", F.coalesce("component", "doc_id").alias("component")
+                "value", "doc_id", "shared", F.coalesce("component", "doc_id").alias("component")
             )
     return found.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
