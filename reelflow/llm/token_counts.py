@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from .rows import cut_lineage, slices, texts
 
-# The most frequent pre-tokens, which every task looks up by itself: a bound on what is broadcast.
-COMMON = 65_536
+# The most frequent pre-tokens, which every task looks up by itself: a bound on what is collected and broadcast.
+COMMON = 250_000
 
 LONG_SPACE = re.compile(r"\s\s")
 PRE_TOKENS = re.compile(r"\s*\S+|\s+")
@@ -63,6 +63,20 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _most_common(pieces: DataFrame) -> dict[str, int]:
+    """Pieces of the most frequent pre-tokens, ``COMMON`` at most: all from the lowest frequency on that keeps the bound."""
+    step = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for row in pieces.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        total += row["n"]
+        if total > COMMON:
+            break
+        least = row["step"]
+    if least is None:
+        return {}
+    return dict(pieces.filter(step >= least).select("word", "pieces").toPandas().itertuples(index=False, name=None))
+
+
 def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every document's whole text, as the byte-level tokenizer in ``path`` counts them.
 
@@ -71,8 +85,7 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     """
     docs = texts(docs)
     pieces = cut_lineage(piece_counts(docs, path))
-    top = pieces.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "pieces").toPandas()
-    common = docs.sparkSession.sparkContext.broadcast(dict(zip(top["word"], top["pieces"].tolist())))
+    common = docs.sparkSession.sparkContext.broadcast(_most_common(pieces))
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = common.value
