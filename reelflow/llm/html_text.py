@@ -1,10 +1,11 @@
 """Main text of web pages: the article without the frame that a site puts around all its pages.
 
-Every element's subtree is hashed, once with its text and, if it holds no
-paragraph or heading, once by its shape alone, since menus, adverts and footers
-keep their shape while their words change.  Spark counts on how many pages of its
+Every element's subtree is hashed, once with its text and, if it consists of
+links, once by its shape alone, since menus keep their shape while their words
+change.  Spark counts on how many pages of its
 host each hash occurs; subtrees that recur on most pages are the site's template
-and are deleted.  Elements that declare themselves as something else than text
+and are deleted; within an article only link lists are, as a paragraph may well be on many
+pages.  Elements that declare themselves as something else than text
 (scripts, menus, forms, ...) go on hosts with few pages, too.
 """
 
@@ -51,7 +52,6 @@ NO_TEXT_NAMES = frozenset(
     "navigation menu breadcrumb breadcrumbs sidebar widget related share social newsletter subscribe signup login search footer "
     "header masthead comment comments disqus pagination pager complementary contentinfo dialog".split()
 )
-HEADINGS_AND_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 article main blockquote pre".split())
 # An element that ends when one of these begins.
 ENDED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -110,16 +110,19 @@ def parse(page: str) -> Element:
     return root
 
 
-def hashes(element: Element, found: dict[int, list[int]]) -> tuple[str, str, bool]:
-    """Text and shape of a subtree and whether it holds a paragraph or heading; ``found`` gets the hashes of its blocks by identity."""
-    text, shape, worded = [], [], element.tag in HEADINGS_AND_TEXT
+def hashes(element: Element, found: dict[int, list[int]]) -> tuple[str, str, int]:
+    """Text and shape of a subtree and the length of its links.
+
+    ``found`` gets the hashes of its blocks by identity: that of the text, then that of the shape of link lists.
+    """
+    text, shape, linked = [], [], 0
     for part in element.inside:
         if isinstance(part, str):
             text.append(part)
             continue
-        t, s, w = hashes(part, found)
+        t, s, n = hashes(part, found)
         text.append(t)
-        worded = worded or w
+        linked += len(t) if part.tag == "a" else n
         if not shape or shape[-1] != s:  # a menu stays the same with more entries
             shape.append(s)
     name = f"{element.tag}.{'.'.join(element.names)}"
@@ -128,9 +131,9 @@ def hashes(element: Element, found: dict[int, list[int]]) -> tuple[str, str, boo
         own = found[id(element)] = []
         if words := " ".join(whole.split()):
             own.append(xxhash.xxh3_64_intdigest(f"{name} {words}") - 2**63)
-            if not worded:
+            if 2 * linked > len(whole):
                 own.append(xxhash.xxh3_64_intdigest(frame) - 2**63)
-    return whole, frame, worded
+    return whole, frame, linked
 
 
 def articles(element: Element) -> list[Element]:
@@ -156,8 +159,10 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
             blocks.append(words)
         line.clear()
 
+    outermost = articles(root)
+
     def walk(element: Element) -> None:
-        if not element.is_text() or not template.isdisjoint(found.get(id(element), ())):
+        if not element.is_text() or not template.isdisjoint(found.get(id(element), ())[bool(outermost) :]):
             return
         if element.tag == "br":
             line.append(" ")
@@ -172,7 +177,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
         if block:
             flush()
 
-    for part in articles(root) or [root]:
+    for part in outermost or [root]:
         walk(part)
         flush()
     return "\n".join(blocks)
