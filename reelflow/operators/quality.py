@@ -116,6 +116,12 @@ def key_repeats(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     )
 
 
+def repeated_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """All rows, exact repeats included, whose key occurs on several rows."""
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return df.join(repeated, list(key), "left_semi")
+
+
 def check_primary_keys(t: Tables) -> DataFrame:
     """Per table: rows, duplicate_keys, excess_rows, exact_repeats, conflicting_keys."""
     return _union([key_repeats(getattr(t, name), name, key) for name, key in PRIMARY_KEYS.items()])
@@ -156,7 +162,7 @@ def foreign_key_orphans(t: Tables) -> list[tuple[str, DataFrame]]:
         ("default_card", acc.where(c("default_card").isNotNull())
          .join(cards, acc["default_card"] == cards["card_no"], "left_anti")),
         ("server_country", srv.where(c("country_code").isNotNull()).join(countries, "country_code", "left_anti")),
-        ("cached_server", mf.select(F.explode("cached_on").alias("server_id"))
+        ("cached_server", mf.select("file_id", F.explode("cached_on").alias("server_id"))
          .where(c("server_id").isNotNull()).join(servers, "server_id", "left_anti")),
     ]
 

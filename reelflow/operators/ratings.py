@@ -18,7 +18,8 @@ def review_score(reviews: DataFrame) -> DataFrame:
 
     Columns: film_id, reviews, weight_sum, weighted_score (null when the weights sum to 0).
     """
-    weighted = distinct_rows(reviews).select(
+    # Repeated rows are recognised by a hash of the review text, so that whole texts are not shuffled.
+    weighted = distinct_rows(reviews.withColumn("body", F.sha2("body", 256))).select(
         "film_id", "score", review_weight("upvotes", "downvotes").alias("w")
     )
     agg = weighted.groupBy("film_id").agg(

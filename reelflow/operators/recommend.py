@@ -41,7 +41,6 @@ from .charts import top_k
 GENRE_POINTS = (100, 85, 70)
 DIRECTOR_POINTS = 35
 ACTOR_POINTS = 25
-RATING_FACTOR = 50
 
 TOP_GENRES = 3
 TOP_DIRECTORS = 3
@@ -168,6 +167,9 @@ def ranked_lists(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # The ids hold for one run of the partitioning only, and both the counts and the join below use them.
+    checkpoint_root(rows.sparkSession)
+    split = split.checkpoint()
     per_part = split.groupBy(*keys, "rp", "_pid").agg(
         F.count(F.lit(1)).alias("_np"), F.min("_mid").alias("_first")
     )
@@ -188,11 +190,6 @@ def ranked_lists(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame
     return lists, sizes
 
 
-def genre_lists(cands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lists ``L_S``: films whose genres contain the subset ``S``."""
-    return ranked_lists(cands.select("film_id", "rp", F.explode(genre_subsets("f_genres")).alias("S")), ["S"])
-
-
 ITEM = "struct<kind:string,id:bigint>"
 
 

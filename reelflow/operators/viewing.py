@@ -85,7 +85,6 @@ def film_retention(playbacks: DataFrame, media_files: DataFrame, films: DataFram
         )
         .groupBy("file_id")
         .agg(
-            F.count(F.lit(1)).alias("n_all"),
             F.count("w").alias("n_ended"),
             F.sum("w").alias("sum_w"),
         )

@@ -33,33 +33,8 @@ def load_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> D
     return out
 
 
-def audit_counts(t: Tables, as_of: str | dt.date = "2025-12-31") -> DataFrame:
-    """The four checks in one table.  Columns: check, table, rule, violations."""
-    dates = quality.check_dates(t.films, t.payments, as_of).select(
-        F.lit("check_dates").alias("check"), "table", "rule", "violations"
-    )
-    values = quality.check_values(t).select(F.lit("check_values").alias("check"), "table", "rule", "violations")
-    keys = quality.check_primary_keys(t)
-    key_rows = keys.select(
-        "table",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("rule"), F.col(c).alias("violations"))
-                for c in ("duplicate_keys", "excess_rows", "exact_repeats", "conflicting_keys")
-            ])
-        ).alias("r"),
-    ).select(F.lit("check_primary_keys").alias("check"), "table", "r.rule", "r.violations")
-    refs = quality.check_foreign_keys(t).select(
-        F.lit("check_foreign_keys").alias("check"),
-        F.lit(None).cast("string").alias("table"),
-        F.col("reference").alias("rule"),
-        F.col("orphans").alias("violations"),
-    )
-    return dates.unionByName(values).unionByName(key_rows).unionByName(refs)
-
-
 def quarantine_rows(t: Tables, as_of: str | dt.date = "2025-12-31") -> DataFrame:
-    """Rows breaking a value, date or reference rule: (check, table, rule, row as JSON).
+    """Rows breaking a value, date, key or reference rule: (check, table, rule, row as JSON).
 
     Each table is read once: the rules it breaks are collected into an array
     and exploded, so a row breaking two rules is quarantined under both.
@@ -90,6 +65,12 @@ def quarantine_rows(t: Tables, as_of: str | dt.date = "2025-12-31") -> DataFrame
             F.lit("check_foreign_keys").alias("check"), F.lit(None).cast("string").alias("table"),
             F.lit(ref).alias("rule"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("row"),
         ))
+    for table, key in quality.PRIMARY_KEYS.items():
+        rows = quality.repeated_key_rows(getattr(t, table), key)
+        parts.append(rows.select(
+            F.lit("check_primary_keys").alias("check"), F.lit(table).alias("table"), F.lit("duplicate_keys").alias("rule"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("row"),
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -18,7 +18,7 @@ from ..operators.facts import PLAYBACK_KEY
 from ..session import checkpoint_root
 from ..sources.schemas import SCHEMAS
 from ..sources.snapshots import Warehouse
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 
 
 def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.date = "2025-12-31") -> DataFrame:
@@ -50,6 +50,7 @@ def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.dat
     run = warehouse.commit(
         {"decisions": routes, "sessions": new_sessions, "playbacks": new_playbacks, "cdn_servers": servers},
         appended=("sessions", "playbacks"),
+        bases={name: table_path(t.root, name) for name in ("sessions", "playbacks")},
     )
     return run["decisions"]
 
@@ -76,6 +77,7 @@ def purchase_intake(t: Tables, warehouse: Warehouse, as_of: str | dt.date = "202
     run = warehouse.commit(
         {"decisions": decisions, "accounts": accounts, "payments": payments, "payment_due": due},
         appended=("payments",),
+        bases={"payments": table_path(t.root, "payments")},
     )
     return run["decisions"]
 

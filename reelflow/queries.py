@@ -175,7 +175,9 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    recs = recommend.recommend(t.accounts, _facts(t), t.films)
+    # Only the users of the batch need recommendations.
+    asked = t.accounts.join(t.play_requests.select("user_id").distinct(), "user_id", "left_semi")
+    recs = recommend.recommend(asked, _facts(t), t.films)
     return recommend.lookup_recommendations(t.play_requests, t.accounts, recs)
 
 

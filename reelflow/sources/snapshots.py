@@ -55,19 +55,25 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, run_id: str, staged: dict[str, str], appended: tuple[str, ...] = ()) -> None:
-        """Make the staged snapshots current, all together; tables in ``appended`` add rows."""
+    def publish(self, run_id: str, staged: dict[str, str], appended: tuple[str, ...] = (),
+                bases: dict[str, str] | None = None) -> None:
+        """Make the staged snapshots current, all together; tables in ``appended`` add rows.
+
+        ``bases`` names the folder or file that holds the earlier rows of an
+        appended table that was never published here; it is not copied.
+        """
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(name, path, "append" if name in appended else "replace", now) for name, path in sorted(staged.items())]
+        rows = [(name, path, "replace", now) for name, path in (bases or {}).items() if not self.current_paths(name)]
+        rows += [(name, path, "append" if name in appended else "replace", now) for name, path in sorted(staged.items())]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").parquet(f"{self._manifests()}/run={run_id}")
 
     def commit(self, tables: dict[str, DataFrame], appended: tuple[str, ...] = (),
-               run_id: str | None = None) -> dict[str, DataFrame]:
+               run_id: str | None = None, bases: dict[str, str] | None = None) -> dict[str, DataFrame]:
         """Stage every table, publish them in one manifest, and return the written snapshots."""
         run_id = run_id or new_run_id()
         staged = {name: self.stage(run_id, name, df) for name, df in tables.items()}
-        self.publish(run_id, staged, appended)
+        self.publish(run_id, staged, appended, bases)
         return {name: self.spark.read.parquet(path) for name, path in staged.items()}
 
     def current_paths(self, name: str) -> list[str]:
@@ -80,7 +86,8 @@ class Warehouse:
             return []
         # The manifest of a table holds one small row per published run.
         rows = manifests.where(F.col("table_name") == name).select("run", "path", "mode").collect()
-        rows.sort(key=lambda r: r["run"])
+        # Within a run the base of a table comes before what is appended to it.
+        rows.sort(key=lambda r: (r["run"], r["mode"] != "replace"))
         paths: list[str] = []
         for r in rows:
             paths = [r["path"]] if r["mode"] == "replace" else paths + [r["path"]]

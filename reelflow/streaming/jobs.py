@@ -6,15 +6,10 @@ folder, and writes each micro-batch to ``<out>/batch=<id>`` with an
 overwrite of that one folder.  A batch replayed after a failure rewrites the
 same folder, so a restart from the checkpoint neither loses nor doubles rows.
 
-Exact repeated rows count once wherever they arrive: by default
-de-duplication keeps every distinct row in the state store (no watermark),
-because late rows (days after their playback) must not be dropped and the
-arrival order is not guaranteed.  The state is partitioned by row hash across
-the shuffle partitions; the recommended session settings keep it in RocksDB.
-A deployment that can bound how late a repeated delivery arrives may pass
-``dedup_horizon`` (for example ``"14 days"``): repeats are then matched within
-that horizon of their arrival time (``logged_at``) and state older than it is
-dropped, which bounds the state at the cost of that guarantee.
+Exact repeated rows count once wherever and in whatever order they arrive, and
+late rows count like any other, so the state keeps a mark of every distinct row:
+its 256-bit hash, not the row.  The state is partitioned by that hash across the
+shuffle partitions; the recommended session settings keep it in RocksDB.
 """
 
 from __future__ import annotations
@@ -39,11 +34,11 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, name_glob: str |
     return reader.parquet(folder)
 
 
-def distinct_arrivals(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Exact repeated rows once; see the module notes for ``dedup_horizon``."""
-    if dedup_horizon is None:
-        return stream.dropDuplicates()
-    return stream.withWatermark("logged_at", dedup_horizon).dropDuplicatesWithinWatermark()
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Exact repeated rows once."""
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    row = F.to_json(F.struct(*stream.columns), exact)
+    return stream.withColumn("_row", F.sha2(row, 256)).dropDuplicates(["_row"]).drop("_row")
 
 
 def _batch_writer(out: str, transform=None):
@@ -73,14 +68,12 @@ def latest_per_key(spark: SparkSession, out: str, key: str, schema=None) -> Data
 # Bandwidth ------------------------------------------------------------------
 
 
-def bandwidth_updates(playbacks: DataFrame, media_files: DataFrame, cdn_servers: DataFrame,
-                      dedup_horizon: str | None = None) -> DataFrame:
+def bandwidth_updates(playbacks: DataFrame, media_files: DataFrame, cdn_servers: DataFrame) -> DataFrame:
     """Streaming per-server totals: started, ended and the bitrate reserved by open playbacks."""
     rates = media_files.select("file_id", bitrate("resolution").alias("_rate"))
     servers = F.broadcast(cdn_servers.select("server_id").distinct())
     events = (
-        distinct_arrivals(playbacks, dedup_horizon)
-        .where(F.col("server_id").isNotNull())
+        distinct_arrivals(playbacks.where(F.col("server_id").isNotNull()))
         .join(servers, "server_id", "inner")
         .join(rates, "file_id", "inner")
     )
@@ -94,11 +87,10 @@ def bandwidth_updates(playbacks: DataFrame, media_files: DataFrame, cdn_servers:
 
 def bandwidth_stream(spark: SparkSession, folder: str, media_files: DataFrame, cdn_servers: DataFrame,
                      out: str, checkpoint: str, name_glob: str | None = None,
-                     files_per_batch: int | None = None, available_now: bool = True,
-                     dedup_horizon: str | None = None):
+                     files_per_batch: int | None = None, available_now: bool = True):
     """Start the bandwidth stream; returns the streaming query (finished when ``available_now``)."""
     updates = bandwidth_updates(read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch),
-                                media_files, cdn_servers, dedup_horizon)
+                                media_files, cdn_servers)
     builder = updates.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
     return _run(builder, checkpoint, available_now)
 
@@ -132,8 +124,7 @@ def _split_valid(batch: DataFrame, rules: dict, checks) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, stream: DataFrame, columns: list[str], checks, rules: dict,
-            table_out: str, quarantine_out: str, checkpoint: str, available_now: bool,
-            dedup_horizon: str | None = None):
+            table_out: str, quarantine_out: str, checkpoint: str, available_now: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = _split_valid(batch, rules, checks).persist()
         try:
@@ -146,14 +137,13 @@ def _ingest(spark: SparkSession, stream: DataFrame, columns: list[str], checks,
         finally:
             flagged.unpersist()
 
-    builder = distinct_arrivals(stream, dedup_horizon).writeStream.outputMode("append").foreachBatch(write)
+    builder = distinct_arrivals(stream).writeStream.outputMode("append").foreachBatch(write)
     return _run(builder, checkpoint, available_now)
 
 
 def playback_log_ingest(spark: SparkSession, folder: str, sessions: DataFrame, media_files: DataFrame,
                         table_out: str, quarantine_out: str, checkpoint: str, name_glob: str | None = None,
-                        files_per_batch: int | None = None, available_now: bool = True,
-                        dedup_horizon: str | None = None):
+                        files_per_batch: int | None = None, available_now: bool = True):
     """Append arriving distinct playback rows; quarantine rows breaking a rule with the rules they break."""
     keys = sessions.select(*SESSION_KEY).distinct().withColumn("_has_session", F.lit(True))
     files = media_files.select("file_id").distinct().withColumn("_has_file", F.lit(True))
@@ -168,7 +158,7 @@ def playback_log_ingest(spark: SparkSession, folder: str, sessions: DataFrame, m
     }
     stream = read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch)
     return _ingest(spark, stream, SCHEMAS["playbacks"].fieldNames(), checks, rules, table_out, quarantine_out,
-                   checkpoint, available_now, dedup_horizon)
+                   checkpoint, available_now)
 
 
 def session_log_ingest(spark: SparkSession, folder: str, accounts: DataFrame, table_out: str,
@@ -197,18 +187,19 @@ def session_log_ingest(spark: SparkSession, folder: str, accounts: DataFrame, ta
 def stream_country_chart(spark: SparkSession, folder: str, sessions: DataFrame, media_files: DataFrame,
                          countries: DataFrame, out: str, checkpoint: str, week: int = 1,
                          name_glob: str | None = None, files_per_batch: int | None = None,
-                         available_now: bool = True, k: int = 10, dedup_horizon: str | None = None):
+                         available_now: bool = True, k: int = 10):
     """Keep the weekly per-country top ``k`` current as playback rows arrive.
 
     The stream keeps (country, film) play counts in its state (complete
     mode: at most countries x films rows); every micro-batch ranks them and
     writes the current chart.
     """
-    ss = sessions.distinct().select(*SESSION_KEY, "lon", "lat")
+    ss = sessions.where(in_week("session_start", week)).distinct().select(*SESSION_KEY, "lon", "lat")
     files = media_files.select("file_id", "film_id")
-    plays = distinct_arrivals(read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch), dedup_horizon)
+    arrivals = read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch)
+    plays = distinct_arrivals(arrivals.where(in_week("session_start", week)))
     located = locate_points(
-        plays.where(in_week("session_start", week)).join(ss, list(SESSION_KEY), "inner").join(files, "file_id"),
+        plays.join(ss, list(SESSION_KEY), "inner").join(files, "file_id"),
         countries,
     )
     counts = located.groupBy("country_code", "film_id").agg(F.count(F.lit(1)).alias("plays"))

@@ -43,7 +43,7 @@ def test_purchase_intake_twice_accepts_nothing_new(spark):
     assert accepted > 0
     assert wh.current("payment_due").count() == accepted
     t2 = t.replace(accounts=wh.current("accounts", SCHEMAS["accounts"]),
-                   payments=t.payments.unionByName(wh.current("payments", SCHEMAS["payments"])))
+                   payments=wh.current("payments", SCHEMAS["payments"]))
     second = batches.purchase_intake(t2, wh)
     assert second.where("status = 'accepted'").count() == 0
     # due rows are replaced per user, not added again
@@ -55,18 +55,21 @@ def test_route_playback_requests_rerun_adds_nothing(spark):
     wh = fresh_warehouse(spark)
     first = batches.route_playback_requests(t, wh)
     routed = first.where("status = 'routed'").count()
-    added = wh.current("playbacks")
+    stored = wh.current("playbacks", SCHEMAS["playbacks"])
+    # The stored table holds the earlier rows and those of the batch.
+    assert t.playbacks.exceptAll(stored).isEmpty()
+    added = stored.exceptAll(t.playbacks)
     assert added.count() == routed > 0
     servers = wh.current("cdn_servers")
     debit = t.cdn_servers.agg(F.sum("free_bandwidth")).first()[0] - servers.agg(F.sum("free_bandwidth")).first()[0]
     assert debit > 0
     t2 = t.replace(
-        sessions=t.sessions.unionByName(wh.current("sessions", SCHEMAS["sessions"])),
-        playbacks=t.playbacks.unionByName(wh.current("playbacks", SCHEMAS["playbacks"])),
+        sessions=wh.current("sessions", SCHEMAS["sessions"]),
+        playbacks=wh.current("playbacks", SCHEMAS["playbacks"]),
         cdn_servers=wh.current("cdn_servers", SCHEMAS["cdn_servers"]),
     )
     batches.route_playback_requests(t2, wh)
-    assert wh.current("playbacks").count() == routed
+    assert wh.current("playbacks").count() == stored.count()
     assert wh.current("cdn_servers").agg(F.sum("free_bandwidth")).first()[0] == servers.agg(
         F.sum("free_bandwidth")).first()[0]
 
@@ -127,7 +130,7 @@ def test_reserving_then_releasing_restores_bandwidth(spark):
     batches.route_playback_requests(t, wh)
     debited = wh.current("cdn_servers", SCHEMAS["cdn_servers"])
     # the batch's playbacks end ten minutes after they start
-    ended = wh.current("playbacks", SCHEMAS["playbacks"]).withColumn(
+    ended = wh.current("playbacks", SCHEMAS["playbacks"]).exceptAll(t.playbacks).withColumn(
         "play_end", F.col("play_start") + F.expr("INTERVAL 10 MINUTES")
     )
     released = delivery.release_bandwidth(ended, t.media_files, debited)

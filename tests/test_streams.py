@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import shutil
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from reelflow.operators import charts, facts
 from reelflow.oracle import reference_sql
@@ -101,14 +104,17 @@ def test_stream_country_chart_equals_batch_chart(spark):
     assert_same_rows(got.collect(), want.collect(), got.columns, "stream_country_chart")
 
 
-def test_bandwidth_stream_with_a_dedup_horizon_equals_batch(spark):
-    """Rows arriving in logged_at order: late repeats beyond the horizon are dropped as late, being repeats."""
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_bandwidth_stream_equals_batch_for_every_arrival_order(spark, order):
+    """Rows cut by arrival time into three files, which the stream takes in the order of their file times."""
     folder = data_dir("odd")
     t = Tables(spark, folder)
     landing = arrive(split_into(folder, "playbacks", 3, order_by="logged_at"), 3)
-    run = tempfile.mkdtemp(prefix="run-bw-horizon-")
-    jobs.bandwidth_stream(spark, landing, t.media_files, t.cdn_servers, f"{run}/out", f"{run}/ck",
-                          files_per_batch=1, dedup_horizon="30 days")
+    for age, i in enumerate(order):
+        path = sorted(glob.glob(f"{landing}/*.parquet"))[i]
+        os.utime(path, (1_700_000_000 + 60 * age,) * 2)
+    run = tempfile.mkdtemp(prefix="run-bw-order-")
+    jobs.bandwidth_stream(spark, landing, t.media_files, t.cdn_servers, f"{run}/out", f"{run}/ck", files_per_batch=1)
     got = jobs.bandwidth_totals(spark, f"{run}/out", t.cdn_servers)
     want = duck_views(folder).sql(reference_sql()["bandwidth_stream"]).fetchall()
-    assert_same_rows(got.collect(), want, got.columns, "bandwidth_stream with horizon")
+    assert_same_rows(got.collect(), want, got.columns, f"bandwidth_stream in order {order}")
