@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,3 +127,48 @@ def post_payments(accepted: DataFrame, as_of: str | dt.date = "2025-12-31") -> D
         F.col("matched_plan").alias("plan_name"),
     )
     return pay.unionByName(due)
+
+
+def subscription_trend(payments: DataFrame, as_of: str | dt.date = "2025-12-31") -> DataFrame:
+    """Subscribers, gains, losses and revenue of each plan at every month end up to ``as_of``.
+
+    A user is subscribed at a month end by the latest payment until then (on
+    equal days the smallest plan name, then card), if it is under 30 days old.
+    A payment therefore counts for at most two month ends, and each user's rows
+    are compared with those of the month before.
+    Columns: month_end, plan, subscribers, joined, switched_in, lost, switched_out, revenue.
+    """
+    as_of = F.lit(to_date(as_of))
+    paid = payments.distinct().withColumn("plan", norm("plan_name"))
+    first = F.last_day("paid_on")
+    active = (
+        paid.withColumn("month_end", F.explode(F.array(first, F.last_day(F.date_add(first, 1)))))
+        .where((F.datediff("month_end", "paid_on") < ACTIVE_DAYS) & (F.col("month_end") <= as_of))
+        .groupBy("user_id", "month_end")
+        .agg(F.min(F.struct((-F.unix_date("paid_on")).alias("d"), "plan_name", "card_no", "plan")).alias("p"))
+        .select("user_id", "month_end", F.col("p.plan").alias("plan"))
+    )
+    by_user = Window.partitionBy("user_id").orderBy("month_end")
+    following = F.last_day(F.date_add("month_end", 1))
+    moves = active.withColumns({
+        "before": F.when(F.lag("month_end").over(by_user) == F.last_day(F.add_months("month_end", -1)), F.lag("plan").over(by_user)),
+        "after": F.when(F.lead("month_end").over(by_user) == following, F.lead("plan").over(by_user)),
+        "next_end": following,
+    })
+    one, none = F.lit(1), F.lit(0)
+
+    def flow(df: DataFrame, month_end: str, **counts) -> DataFrame:
+        names = ("subscribers", "joined", "switched_in", "lost", "switched_out")
+        return df.select(F.col(month_end).alias("month_end"), "plan", *[counts.get(n, none).alias(n) for n in names],
+                         counts.get("revenue", none).cast("decimal(17,2)").alias("revenue"))
+
+    there = flow(moves, "month_end", subscribers=one, joined=F.col("before").isNull().cast("int"),
+                 switched_in=F.coalesce(F.col("before") != F.col("plan"), F.lit(False)).cast("int"))
+    gone = flow(moves.where(F.col("next_end") <= as_of), "next_end", lost=F.col("after").isNull().cast("int"),
+                switched_out=F.coalesce(F.col("after") != F.col("plan"), F.lit(False)).cast("int"))
+    revenue = flow(paid.withColumn("month_end", first).where(F.col("month_end") <= as_of), "month_end", revenue=F.col("amount"))
+    counts = there.unionByName(gone).unionByName(revenue).groupBy("month_end", "plan").agg(
+        *[F.sum(n).cast("long").alias(n) for n in ("subscribers", "joined", "switched_in", "lost", "switched_out")],
+        F.sum("revenue").cast("decimal(17,2)").alias("revenue"),
+    )
+    return counts.where("subscribers + joined + switched_in + lost + switched_out > 0 OR revenue <> 0")

@@ -229,14 +229,16 @@ def record_playbacks(play_requests: DataFrame, sessions: DataFrame, media_files:
     return playback_records(decisions, play_requests)
 
 
-def reserve_bandwidth(routes: DataFrame, media_files: DataFrame, cdn_servers: DataFrame) -> DataFrame:
-    """Free bandwidth of every server after debiting the bitrates routed to it.
+def reserve_bandwidth(playbacks: DataFrame, media_files: DataFrame, cdn_servers: DataFrame) -> DataFrame:
+    """Free bandwidth of every server after debiting the bitrates of new playbacks.
 
-    ``routes`` has (status, server_id, file_id) as from ``route_requests``.
+    ``playbacks`` are those that ``record_playbacks`` gives.  A request that a
+    client sent again records the same playback and reserves nothing more.
     Columns: server_id, reserved, free_bandwidth.
     """
     per_file = (
-        routes.where(F.col("status") == "routed")
+        playbacks.select("play_start", "session_start", "device_id", "file_id", "server_id")
+        .distinct()
         .groupBy("server_id", "file_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -43,7 +43,7 @@ def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.dat
         "play_start", "session_start", "device_id", "play_end", "file_id", "server_id",
         F.col("play_start").cast("timestamp").alias("logged_at"),
     )
-    debit = delivery.reserve_bandwidth(fresh.withColumn("status", F.lit("routed")), t.media_files, t.cdn_servers)
+    debit = delivery.reserve_bandwidth(fresh, t.media_files, t.cdn_servers)
     servers = t.cdn_servers.drop("free_bandwidth").join(
         debit.select("server_id", F.col("free_bandwidth").cast("int")), "server_id"
     ).select(*SCHEMAS["cdn_servers"].fieldNames())

@@ -181,6 +181,10 @@ def lookup_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.lookup_recommendations(t.play_requests, t.accounts, recs)
 
 
+def subscription_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.subscription_trend(_tables(spark, source_dir).payments)
+
+
 # Content delivery --------------------------------------------------------------
 
 
@@ -211,7 +215,7 @@ def record_playbacks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reserve_bandwidth(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return delivery.reserve_bandwidth(delivery.route_requests(*_delivery_args(t)), t.media_files, t.cdn_servers)
+    return delivery.reserve_bandwidth(delivery.record_playbacks(*_delivery_args(t)), t.media_files, t.cdn_servers)
 
 
 def release_bandwidth(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,16 +136,7 @@ def test_reserving_then_releasing_restores_bandwidth(spark):
     released = delivery.release_bandwidth(ended, t.media_files, debited)
     restored = {r.server_id: r.free_bandwidth for r in released.collect()}
     original = {r.server_id: r.free_bandwidth for r in t.cdn_servers.collect()}
-    # A client retry (same content, new request id) is routed and debited again but recorded as an
-    # exact repeat of the same playback, which is released once: that share stays reserved.
-    rates = delivery.file_bitrate(t.media_files).select("file_id", "bitrate")
-    repeats = (
-        ended.groupBy(*ended.columns).count().where("count > 1")
-        .join(rates, "file_id", "left")
-        .groupBy("server_id").agg(F.sum((F.col("count") - 1) * F.coalesce("bitrate", F.lit(0))).alias("kept"))
-    )
-    kept = {r.server_id: r.kept for r in repeats.collect()}
-    assert {s: restored[s] + kept.get(s, 0) for s in restored} == original
+    assert restored == original
 
 
 def test_reader_refuses_a_changed_type(spark):
