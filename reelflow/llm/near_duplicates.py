@@ -36,9 +36,10 @@ MISS = 1e-9
 # Turns in which the members of a list are compared with one of them, before blocks are compared.
 CENTRES = 2
 # Members of a list in a block; a task compares two blocks at a time.
-BLOCK = 1024
-# Shingles that are compared at once in a block.
-COLUMNS = 8192
+BLOCK = 4096
+# Members and shingles that are compared at once within a task, which bounds its memory.
+ROWS = 1024
+COLUMNS = 2048
 KNOWN_WORDS = 400_000
 # Document ids that are sent to every task; above it documents and ids are joined by a shuffle.
 SENT_IDS = 1_000_000
@@ -191,22 +192,23 @@ def similar_in_block(cell: pd.DataFrame, similarity: int) -> pd.DataFrame:
     row, column = row[order], column[order]
     # The largest component is not compared with itself.
     names, count = np.unique(component, return_counts=True)
-    few = np.flatnonzero(component != names[count.argmax()])
-    both = np.zeros((len(few), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        lo, hi = np.searchsorted(column, [start, start + COLUMNS])
-        held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
-        held[row[lo:hi], column[lo:hi] - start] = 1
-        both += held[few] @ held.T
-    alike = 100 * both >= similarity * (sizes[few][:, None] + sizes[None, :] - both)
-    if block.min() != block.max():
-        alike &= block[few][:, None] != block[None, :]
+    others = np.flatnonzero(component != names[count.argmax()])
     out = []
-    for i, j in zip(*np.nonzero(alike)):
-        x, y = root(component[few[i]]), root(component[j])
-        if x != y:
-            parent[x] = y
-            out.append((ids[few[i]], ids[j]))
+    for few in np.split(others, range(ROWS, len(others), ROWS)):
+        both = np.zeros((len(few), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            lo, hi = np.searchsorted(column, [start, start + COLUMNS])
+            held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+            held[row[lo:hi], column[lo:hi] - start] = 1
+            both += held[few] @ held.T
+        alike = 100 * both >= similarity * (sizes[few][:, None] + sizes[None, :] - both)
+        if block.min() != block.max():
+            alike &= block[few][:, None] != block[None, :]
+        for i, j in zip(*np.nonzero(alike)):
+            x, y = root(component[few[i]]), root(component[j])
+            if x != y:
+                parent[x] = y
+                out.append((ids[few[i]], ids[j]))
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
