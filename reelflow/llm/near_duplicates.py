@@ -26,15 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import Forest, components
 from .rows import cut_lineage, slices, texts
 
 WORDS = 5
 SKETCH = 64
 # Chance that a similar pair's sketches agree less than assumed.
 MISS = 1e-9
-# Turns in which the members of a list are compared with one of them, before blocks are compared.
-CENTRES = 2
 # Members of a list in a block; a task compares two blocks at a time.
 BLOCK = 4096
 # Members and shingles that are compared at once within a task, which bounds its memory.
@@ -173,13 +171,7 @@ def similar_in_block(cell: pd.DataFrame, similarity: int) -> pd.DataFrame:
     ``cell`` has doc_id, component, the number of the ``block`` and the ``whole``
     set.  Of two blocks only pairs across them are compared, as each also meets itself.
     """
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
+    forest = Forest()
     ids, component, block = (cell[c].to_numpy() for c in ("doc_id", "component", "block"))
     sets = [np.frombuffer(w, np.uint64) for w in cell["whole"]]
     sizes = np.array([len(x) for x in sets])
@@ -205,9 +197,7 @@ def similar_in_block(cell: pd.DataFrame, similarity: int) -> pd.DataFrame:
         if block.min() != block.max():
             alike &= block[few][:, None] != block[None, :]
         for i, j in zip(*np.nonzero(alike)):
-            x, y = root(component[few[i]]), root(component[j])
-            if x != y:
-                parent[x] = y
+            if forest.join(component[few[i]], component[j]):
                 out.append((ids[few[i]], ids[j]))
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
@@ -233,32 +223,18 @@ def links(docs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """``node`` and ``component`` of all classes that hang together with a smaller one."""
     lists = cut_lineage(shared_values(classes, similarity))
     verify = Verifier(docs, classes, lists.select("doc_id").distinct(), similarity)
-    found = lists.sparkSession.createDataFrame([], "a long, b long")
-    labelled = lists.withColumn("component", F.col("doc_id"))
-    for turn in range(CENTRES + 1):
-        # The most central member has the fewest values of its own.
-        central = F.struct(-F.col("shared") if turn == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
-        # Lists whose members all hang together already have nothing left to compare.
-        spread = (
-            labelled.groupBy("value")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(central).alias("centre"))
-            .filter("low < high")
-            .select("value", F.col("centre.doc_id").alias("centre"), F.col("centre.component").alias("of"))
-        )
-        left = labelled.join(spread, "value")
-        if turn < CENTRES:
-            pairs = left.filter("component <> of").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-            more = cut_lineage(verify(pairs.distinct()))
-        else:
-            more = cut_lineage(compare_blocks(left.select("value", "doc_id", "component"), verify.sets, similarity))
-        if not more.isEmpty():
-            nodes = components(found.union(more))
-            # From here on a component is one link for each further member.
-            found = nodes.select(F.col("component").alias("a"), F.col("node").alias("b"))
-            labelled = lists.join(nodes, lists["doc_id"] == nodes["node"], "left").select(
-                "value", "doc_id", "shared", F.coalesce("component", "doc_id").alias("component")
-            )
-    return found.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    # The most central member has the fewest values of its own.
+    central = F.struct(-F.col("shared"), F.xxhash64("doc_id"), "doc_id")
+    centres = lists.groupBy("value").agg(F.min(central)["doc_id"].alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    pairs = lists.join(centres, "value").filter("doc_id <> centre")
+    pairs = pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    near = cut_lineage(components(verify(pairs)))
+    labelled = lists.join(near, lists["doc_id"] == near["node"], "left").select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    # Lists whose members all hang together already have nothing left to compare.
+    spread = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    more = compare_blocks(labelled.join(spread.select("value"), "value"), verify.sets, similarity)
+    # A component found so far is one link for each further member.
+    return cut_lineage(components(near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)))
 
 
 def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
