@@ -12,18 +12,21 @@ from ..operators import quality, viewing
 from ..sources.schemas import SCHEMAS
 from ..operators.facts import distinct_rows
 from ..sources.snapshots import Warehouse, new_run_id
-from ..sources.tables import Tables, check_schema, read_table, table_path
+from ..sources.tables import Tables, check_parts, check_schema, read_table, table_path
 
 
 def load_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Read the twelve raw tables with their declared schemas and publish them as typed tables.
 
-    Every stored schema is checked before anything is written, so a missing
-    column or a wrong type fails the load with nothing published.
+    Every stored schema is checked before anything is written, that of each part
+    file included, so a missing column or a wrong type fails the load with
+    nothing published.
     Columns: table, rows, distinct_rows, null_cells.
     """
     for name, declared in SCHEMAS.items():
         check_schema(name, spark.read.parquet(table_path(source_dir, name)).schema, declared)
+    for name in SCHEMAS:
+        check_parts(spark, source_dir, name)
     frames = {name: read_table(spark, source_dir, name, check=False) for name in SCHEMAS}
     written = warehouse.commit(frames)
     parts = [quality.table_profile(written[name], name) for name in SCHEMAS]

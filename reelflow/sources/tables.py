@@ -9,8 +9,10 @@ computes on silently cast or null-filled data.
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
@@ -52,6 +54,20 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_parts(spark: SparkSession, root: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` if a part file of the table lacks a declared column.
+
+    Spark reads a column that a file lacks as nulls.  One distributed pass finds
+    the files in which some column has no value at all; only their own schemas
+    are then compared.  A file without rows adds nothing and is not compared.
+    """
+    declared = SCHEMAS[name]
+    rows = spark.read.schema(declared).parquet(table_path(root, name))
+    values = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.array(*[F.count(c) for c in declared.names]).alias("n"))
+    for part in values.where(F.array_min("n") == 0).select("file").toLocalIterator():
+        check_schema(name, spark.read.parquet(unquote(part["file"])).schema, declared)
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 

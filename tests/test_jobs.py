@@ -88,6 +88,24 @@ def test_load_refuses_a_missing_column_and_publishes_nothing(spark):
     assert not os.path.exists(os.path.join(wh.root, "_manifests"))
 
 
+@pytest.mark.parametrize("lacking", ["part-0.parquet", "part-1.parquet"])
+def test_load_refuses_a_part_file_that_lacks_a_column(spark, lacking):
+    broken = tempfile.mkdtemp(prefix="run broken part-")
+    source = data_dir("sf0.001")
+    for name in SCHEMAS:
+        table = pq.read_table(table_path(source, name))
+        if name != "plans":
+            pq.write_table(table, table_path(broken, name))
+            continue
+        os.mkdir(table_path(broken, name))
+        for part in ("part-0.parquet", "part-1.parquet"):
+            pq.write_table(table.drop(["resolution"]) if part == lacking else table, os.path.join(table_path(broken, name), part))
+    wh = fresh_warehouse(spark)
+    with pytest.raises(SchemaMismatch, match="resolution"):
+        audit.load_tables(spark, broken, wh)
+    assert not os.path.exists(os.path.join(wh.root, "_manifests"))
+
+
 def test_title_ingestion_writes_accepted_films_and_rotates_previews(spark):
     t = Tables(spark, data_dir("odd"))
     wh = fresh_warehouse(spark)
