@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer, models
 
 from .rows import slices, texts
 
-# Words whose ids a Python worker remembers since the table was last renewed; as many again stay from before.
-KNOWN_WORDS = 600_000
+# Words, and pieces of words, whose ids a Python worker remembers since the table was last renewed; as many again stay from before.
+KNOWN = 600_000
 
 # The characters that regular expressions of the tokenizer treat as white space.
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -40,12 +41,34 @@ LATIN = re.compile("[!-~\xa1-\xac\xae-\u012f\u0131-\u01c3]*")
 BYTE_ALPHABET = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordCodes(dict):
-    """For each word without white space: its token ids as little-endian 32-bit integers."""
+class Remembered(dict):
+    """The values of ``make`` for the keys asked for lately."""
 
-    def __init__(self, path: str):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
+        self.make = make
         self.before: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= KNOWN:
+            self.before = self.copy()
+            self.clear()
+        self[key] = value
+        return value
+
+
+class Encoder:
+    """Token ids as little-endian 32-bit integers, put together from those of words and of their pieces.
+
+    Words differ by case and by the signs around them much more often than their pieces do.
+    """
+
+    def __init__(self, path: str):
+        self.words = Remembered(self.word_ids)
+        self.parts = Remembered(self.piece_ids)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
@@ -79,21 +102,14 @@ class WordCodes(dict):
         cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in self.joined), len(piece)]
         return [piece[i:j] for i, j in zip(cuts, cuts[1:])]
 
-    def __missing__(self, word: str) -> bytes:
-        code = self.before.get(word)
-        if code is None:
-            ids = array("I")
-            for piece in self.pieces(word):
-                *inner, last = self.fragments(piece)
-                for fragment in inner:
-                    ids.extend([t.id for t in self.inner.tokenize(fragment)])
-                ids.extend([t.id for t in self.ending.tokenize(last)])
-            code = ids.tobytes()
-        if len(self) >= KNOWN_WORDS:
-            self.before = self.copy()
-            self.clear()
-        self[word] = code
-        return code
+    def piece_ids(self, piece: str) -> bytes:
+        *inner, last = self.fragments(piece)
+        ids = [t.id for fragment in inner for t in self.inner.tokenize(fragment)]
+        ids += [t.id for t in self.ending.tokenize(last)]
+        return array("I", ids).tobytes()
+
+    def word_ids(self, word: str) -> bytes:
+        return b"".join([self.parts[piece] for piece in self.pieces(word)])
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text; special strings inside it become their special ids."""
@@ -104,17 +120,13 @@ class WordCodes(dict):
                 + self.encode(text[found.end() :])
             )
         words = [w for w in WHITE_SPACE.split(text) if w] if SEPARATORS.search(text) else text.split()
-        return b"".join([self[w] for w in words])
-
-
-_codes: dict[str, WordCodes] = {}
+        return b"".join([self.words[w] for w in words])
 
 
-def word_codes(path: str) -> WordCodes:
+@cache
+def encoder(path: str) -> Encoder:
     """The encoder of a tokenizer file, loaded once per Python worker."""
-    if path not in _codes:
-        _codes[path] = WordCodes(path)
-    return _codes[path]
+    return Encoder(path)
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -125,7 +137,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = word_codes(path)
+        codes = encoder(path)
         for frame in frames:
             for part in slices(frame):
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [codes.encode(t) for t in part["text"]]})
@@ -140,7 +152,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = word_codes(path).tokenizer
+        tokenizer = encoder(path).tokenizer
         names = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
         for frame in frames:
             for part in slices(frame):

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bpe import word_codes
+from .bpe import encoder
 from .rows import cut_lineage, slices, texts
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, nth long"
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, path: str, end_id: int = 0, capacity: int = 20
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, part = word_codes(path), TaskContext.get().partitionId()
+        codes, part = encoder(path), TaskContext.get().partitionId()
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         seen: dict[int, int] = defaultdict(int)
         for frame in frames:
