@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .rows import cut_lineage, slices, texts
+from .rows import slices, stored, texts
 
 # The most frequent pre-tokens, which every task looks up by itself: a bound on what is collected and broadcast.
 COMMON = 250_000
@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     id and text give one row; rows that repeat the id with another text one each.
     """
     docs = texts(docs)
-    pieces = cut_lineage(piece_counts(docs, path))
+    pieces = stored(piece_counts(docs, path))
     common = docs.sparkSession.sparkContext.broadcast(_most_common(pieces))
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
