@@ -20,6 +20,8 @@ from .rows import slices, stored, texts
 
 # The most frequent pre-tokens, which every task looks up by itself: a bound on what is collected and broadcast.
 COMMON = 250_000
+# Distinct pre-tokens that a Python worker gathers before it hands them to Spark, which adds them up within the task.
+HELD = 100_000
 
 LONG_SPACE = re.compile(r"\s\s")
 PRE_TOKENS = re.compile(r"\s*\S+|\s+")
@@ -44,6 +46,9 @@ def piece_counts(docs: DataFrame, path: str) -> DataFrame:
             seen: Counter[str] = Counter()
             for text in frame["text"]:
                 seen.update(pre_tokens(text))
+                if len(seen) > HELD:
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    seen.clear()
             yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
