@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import slices
+from .rows import slices, stored
 
 # Words that a span must reach.
 SPAN_WORDS = 25
@@ -75,8 +75,9 @@ def repeated_ranges(docs: DataFrame, least: int = SPAN_WORDS) -> DataFrame:
 
     found = docs.mapInPandas(run, "span binary, doc_id long, digest int, start int, end int")
     place = F.struct("doc_id", "digest", "start")
-    first = found.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # A span shared by very many documents is one row on this side; Spark splits the other side's partition.
+    # Read back from a table, the join has a plain shuffle on both sides.  Only then can Spark split the partition of a
+    # span that very many documents share; straight after the aggregation by span it could not.
+    first = stored(found.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     repeats = found.join(first, "span").filter(~place.eqNullSafe(F.col("first")))
     return repeats.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 

@@ -148,6 +148,28 @@ def test_repeated_passages_stay_once(spark, docs, no_docs):
     assert passages.remove_repeats(no_docs).count() == 0
 
 
+def test_a_passage_of_most_documents_is_split_over_tasks(spark):
+    passage = " ".join(sentence(i) for i in range(70, 74))
+    rows = spark.createDataFrame([(i, i, f"{prose(100 + i, 4)}\n{passage}") for i in range(3000)], "doc_id long, digest int, text string")
+    small = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        ranges = passages.repeated_ranges(rows.repartition(16))
+        assert {r["doc_id"] for r in ranges.collect()} == set(range(1, 3000))
+        assert "skew=true" in ranges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, no_docs):
     rng = random.Random(3)
     texts = [prose(i % 4, 30) for i in range(60)]
