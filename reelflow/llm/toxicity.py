@@ -1,7 +1,8 @@
 """Toxicity of texts from their nearest labelled examples by TF-IDF cosine.
 
 The terms are words and the beginnings of words, so that inflected forms count
-together; those that occur most unevenly among toxic and other examples are kept.
+together; all that occur unevenly among toxic and other examples are kept, where
+copies of a text count once.
 The empty beginning, which all words share, is always among them: its frequency is
 the length of the text, so that one harsh word in a long text weighs less.
 Examples are stored in blocks, with the largest weight of every term in each
@@ -28,8 +29,7 @@ from .rows import cut_lineage, slices, texts
 
 # Labelled documents to learn from; of more, those with the smallest hash of their id are taken.
 MOST_EXAMPLES = 16_384
-# Terms kept; a term needs this many examples and this many standard deviations between the classes.
-MOST_TERMS = 512
+# A term needs this many examples with different texts and this many standard deviations between the classes.
 LEAST_EXAMPLES = 10
 LEAST_DEVIATION = 8.0
 PREFIXES = (4, 5, 6)
@@ -61,7 +61,8 @@ class Model:
 
     numbers: dict[str, int]  # term -> number
     idf: np.ndarray
-    weights: np.ndarray  # examples x terms, rows of length 1
+    found: list[np.ndarray]  # for each example the numbers of its terms, at least one; then all in one array
+    weights: list[np.ndarray]  # their weights, likewise
     toxic: np.ndarray
     ids: np.ndarray
     prior: float
@@ -70,23 +71,32 @@ class Model:
 
     def __post_init__(self) -> None:
         # Examples with the same strongest terms stand together, which keeps the block maxima tight.
-        strongest = np.argsort(-self.weights, axis=1, kind="stable")[:, :4]
-        order = np.lexsort(strongest.T[::-1]) if len(self.ids) else np.empty(0, np.int64)
-        self.weights, self.toxic, self.ids = self.weights[order], self.toxic[order], self.ids[order]
-        starts = np.arange(0, len(self.weights), BLOCK)
-        self.maxima = np.maximum.reduceat(self.weights, starts).T.copy() if len(starts) else np.zeros((len(self.idf), 0), np.float32)
+        strongest = np.full((len(self.ids), 4), -1)
+        for row, at, w in zip(strongest, self.found, self.weights):
+            top = at[np.argsort(-w, kind="stable")[:4]]
+            row[: len(top)] = top
+        order = np.lexsort(strongest.T[::-1])
+        self.toxic, self.ids = self.toxic[order], self.ids[order]
+        sizes = np.array([len(self.found[i]) for i in order], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        self.found = np.concatenate([np.empty(0, np.int32), *(self.found[i] for i in order)]).astype(np.int32)
+        self.weights = np.concatenate([np.empty(0, np.float32), *(self.weights[i] for i in order)]).astype(np.float32)
+        self.maxima = np.zeros((len(self.idf), -(-len(order) // BLOCK)), np.float32)
+        np.maximum.at(self.maxima, (self.found, np.repeat(np.arange(len(order)) // BLOCK, sizes)), self.weights)
 
     def nearest(self, at: np.ndarray, w: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples; of equally near ones those in blocks with the higher bound, then by row."""
         bounds = w @ self.maxima[at]
+        text = np.zeros(len(self.idf))
+        text[at] = w
         rows, scores = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
             if len(rows) == NEIGHBOURS and bounds[block] < scores[-1] + ROUNDING:
                 break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.weights)))
-            own = own[own != leave]
-            s = self.weights[np.ix_(own, at)] @ w
-            rows, scores = np.concatenate([rows, own]), np.concatenate([scores, s])
+            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
+            a, b = self.starts[own[0]], self.starts[own[-1] + 1]
+            s = np.add.reduceat(self.weights[a:b] * text[self.found[a:b]], self.starts[own] - a)
+            rows, scores = np.concatenate([rows, own[own != leave]]), np.concatenate([scores, s[own != leave]])
             top = np.lexsort((rows, -scores))[:NEIGHBOURS]
             rows, scores = rows[top], scores[top]
         return rows, scores
@@ -100,10 +110,9 @@ class Model:
 
     def calibrate(self) -> None:
         """Fits slope and shift on the examples, each judged by the others."""
-        votes = np.empty(len(self.weights))
-        for i, row in enumerate(self.weights):
-            at = np.flatnonzero(row)
-            votes[i] = self.vote(*self.nearest(at, row[at].astype(float), i))
+        votes = np.empty(len(self.ids))
+        for i, (a, b) in enumerate(zip(self.starts, self.starts[1:])):
+            votes[i] = self.vote(*self.nearest(self.found[a:b], self.weights[a:b].astype(float), i))
         x = np.column_stack([votes, np.ones(len(votes))])
         # One more example of either class at the extremes keeps the curve finite where the votes separate the classes.
         x, y = np.vstack([x, [[0, 1], [1, 1]]]), np.append(self.toxic, [0.0, 1.0])
@@ -149,7 +158,11 @@ def _term_counts(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
 
 
 def select_terms(examples: DataFrame) -> dict[str, int]:
-    """The terms that tell toxic examples from others best, numbered; ``examples`` has text and toxic."""
+    """The terms that tell toxic examples from others, numbered; ``examples`` has text and toxic.
+
+    Copies count as one example, a toxic one if any of them is: the words of a text
+    are no more telling for being copied.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -159,7 +172,9 @@ def select_terms(examples: DataFrame) -> dict[str, int]:
             yield pd.DataFrame([(t, k, n) for k, c in seen.items() for t, n in c.items()], columns=["term", "toxic", "n"])
 
     counts = (
-        examples.mapInPandas(run, "term string, toxic int, n long")
+        examples.groupBy("text")
+        .agg(F.max("toxic").alias("toxic"))
+        .mapInPandas(run, "term string, toxic int, n long")
         .groupBy("term")
         .agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))
     )
@@ -176,7 +191,6 @@ def select_terms(examples: DataFrame) -> dict[str, int]:
         .withColumn("deviation", F.abs(deviation))
         .filter(F.col("deviation") >= LEAST_DEVIATION)
         .orderBy(F.desc("deviation"), "term")
-        .limit(MOST_TERMS)
         .collect()
     )
     return {"": 0, **{r["term"]: i for i, r in enumerate(best, 1)}}
@@ -209,11 +223,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = rows["toxic"].to_numpy(np.float64)
     known = rows["terms"].map(len).to_numpy() > 1
     plain = toxic[~known] if not known.all() else toxic
-    weights = np.zeros((int(known.sum()), len(numbers)), np.float32)
-    for row, found, times in zip(weights, rows["terms"][known], rows["counts"][known]):
-        at, w = weigh(found, times, idf)
-        row[at] = w
-    model = Model(numbers, idf, weights, toxic[known], rows["doc_id"].to_numpy()[known], float(plain.mean()) if len(plain) else 0.0)
+    weighed = [weigh(found, times, idf) for found, times in zip(rows["terms"][known], rows["counts"][known])]
+    model = Model(numbers, idf, [at for at, _ in weighed], [w for _, w in weighed], toxic[known], rows["doc_id"].to_numpy()[known], float(plain.mean()) if len(plain) else 0.0)
     if len(model.toxic):
         model.calibrate()
     shared = docs.sparkSession.sparkContext.broadcast(model)

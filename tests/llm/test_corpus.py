@@ -218,6 +218,14 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert {r["score"] for r in toxicity.score(rows, labels.limit(0)).collect()} == {0.0}
 
 
+def test_copies_of_one_text_do_not_crowd_out_telling_terms(spark):
+    # Made-up harsh words in a quarter of the texts, and a long toxic text with many copies.
+    rows = [(prose(i, 4) + (" Gruntbag snarlface." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    long = " ".join("".join(p) for p in itertools.product("bdfgklmn", "aeiou", "prst", "aeiou"))
+    known = toxicity.select_terms(spark.createDataFrame([*rows, *[(long, 1)] * 300], "text string, toxic int"))
+    assert {"gruntbag", "snarlface"} <= set(known) and not set(long.split()) & set(known)
+
+
 def test_digests_of_the_empty_text(spark):
     row = bpe.encoded_digests(spark.createDataFrame([(1, None, 0, 0, "")], DOCS), tokenizer_path(WORD_BPE)).first()
     assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
