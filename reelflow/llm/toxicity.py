@@ -138,8 +138,12 @@ class KnownTerms(dict):
         return found
 
     def counts(self, text: str) -> Counter:
-        """How many different words of the text have each term."""
-        return Counter(i for w in set(text.split()) for i in self[w])
+        """How often each term occurs in the text."""
+        found = Counter()
+        for word, n in Counter(text.split()).items():
+            for i in self[word]:
+                found[i] += n
+        return found
 
 
 def _term_counts(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:

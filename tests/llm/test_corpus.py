@@ -226,6 +226,11 @@ def test_copies_of_one_text_do_not_crowd_out_telling_terms(spark):
     assert {"gruntbag", "snarlface"} <= set(known) and not set(long.split()) & set(known)
 
 
+def test_terms_count_as_often_as_they_occur():
+    known = toxicity.KnownTerms({"": 0, "gruntbag": 1})  # a made-up harsh word
+    assert known.counts("Gruntbag, gruntbag you gruntbag gruntbag") == {0: 5, 1: 4}
+
+
 def test_digests_of_the_empty_text(spark):
     row = bpe.encoded_digests(spark.createDataFrame([(1, None, 0, 0, "")], DOCS), tokenizer_path(WORD_BPE)).first()
     assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
