@@ -1,7 +1,8 @@
 """Removal of passages that occur more than once in a corpus, found by sliding spans of sentences.
 
 From every sentence a span runs over the following ones until it has enough
-words.  Spans are hashed and grouped over the whole corpus; of every span that
+words, and another one back over the earlier ones, so that spans within a
+repeated passage cover it to both ends.  Spans are hashed and grouped over the whole corpus; of every span that
 occurs several times all but the first occurrence (smallest document id, then
 position) are repeats, and the sentences that a repeat covers are cut out.
 """
@@ -27,9 +28,9 @@ BREAK = re.compile(r"\s(?:(?<=[.!?]\s)|(?<=\n)|(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])|(?=
 
 
 def spans(text: str, least: int = SPAN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and 128-bit hash of the shortest run of sentences from each sentence on that has ``least`` words.
+    """Start, end and 128-bit hash of the shortest runs of sentences from and up to each sentence that have ``least`` words.
 
-    The end is where the next sentence begins.  Runs that the text ends too early for are left out.
+    The end is where the next sentence begins.  Runs that the text is too short for are left out.
     """
     starts = [0, *(m.end() for m in BREAK.finditer(text))]
     if starts[-1] != len(text):
@@ -37,13 +38,20 @@ def spans(text: str, least: int = SPAN_WORDS) -> Iterator[tuple[int, int, bytes]
     words = [0]
     for a, b in zip(starts, starts[1:]):
         words.append(words[-1] + len(text[a:b].split()))
-    last = 0
-    for first, start in enumerate(starts[:-1]):
+    runs, last = set(), 0
+    for first in range(len(starts) - 1):
         while last < len(words) and words[last] - words[first] < least:
             last += 1
         if last == len(words):
-            return
-        end = starts[last]
+            break
+        runs.add((starts[first], starts[last]))
+    first = 0
+    for last in range(1, len(starts)):
+        while first + 1 < last and words[last] - words[first + 1] >= least:
+            first += 1
+        if words[last] - words[first] >= least:
+            runs.add((starts[first], starts[last]))
+    for start, end in sorted(runs):
         yield start, end, xxhash.xxh3_128_digest(text[start:end].strip().encode())
 
 
@@ -87,7 +95,7 @@ def remove_repeats(docs: DataFrame, least: int = SPAN_WORDS) -> DataFrame:
 
     The first occurrence stays, so do passages shorter than ``least`` words.  A
     text without repeats stays as it is (null stays null); a whole copy of an
-    earlier text becomes empty, or keeps its last short sentences.  Rows that
+    earlier text with at least ``least`` words becomes empty.  Rows that
     repeat both id and text count as one document and stay equal.
     """
 

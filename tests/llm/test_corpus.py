@@ -148,6 +148,14 @@ def test_repeated_passages_stay_once(spark, docs, no_docs):
     assert passages.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    passage = " ".join(sentence(80 + i, n) for i, n in enumerate((30, 6, 5, 4)))  # the last three are too short for a span
+    texts = [f"{prose(21)}\n{passage}\n{prose(22)}", f"{prose(23)}\n{passage}\n{prose(24)}"]
+    rows = spark.createDataFrame([(i, t, 0, 0, "x") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeats(rows).collect()}
+    assert got == {0: texts[0], 1: f"{prose(23)}\n{prose(24)}"}
+
+
 def test_a_passage_of_most_documents_is_split_over_tasks(spark):
     passage = " ".join(sentence(i) for i in range(70, 74))
     rows = spark.createDataFrame([(i, i, f"{prose(100 + i, 4)}\n{passage}") for i in range(3000)], "doc_id long, digest int, text string")
