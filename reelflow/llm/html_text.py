@@ -1,11 +1,11 @@
 """Main text of web pages: the article without the frame that a site puts around all its pages.
 
 Every element's subtree is hashed, once with its text and, if it consists of
-links, once by its shape alone, since menus keep their shape while their words
+links, once by its shape and place alone, since menus keep these while their words
 change.  Spark counts on how many pages of its
 host each hash occurs; subtrees that recur on most pages are the site's template
-and are deleted; within an article only link lists are, as a paragraph may well be on many
-pages.  Elements that declare themselves as something else than text
+and are deleted; within an article only link lists whose words recur are, as a paragraph may
+well be on many pages.  Elements that declare themselves as something else than text
 (scripts, menus, forms, ...) go on hosts with few pages, too.
 """
 
@@ -110,29 +110,30 @@ def parse(page: str) -> Element:
     return root
 
 
-def hashes(element: Element, found: dict[int, list[int]]) -> tuple[str, str, int]:
-    """Text and shape of a subtree and the length of its links.
+def hashes(element: Element, found: dict[int, list[int]], place: str = "") -> tuple[str, str, int]:
+    """Text and shape of a subtree and the length of its links; ``place`` names the elements around it.
 
-    ``found`` gets the hashes of its blocks by identity: that of the text, then that of the shape of link lists.
+    ``found`` gets the hashes of its blocks by identity: that of the text, then that of the shape and place of link lists.
     """
+    name = f"{element.tag}.{'.'.join(element.names)}"
+    inner = place if element.tag in ("html", "body") else f"{place}/{name}"
     text, shape, linked = [], [], 0
     for part in element.inside:
         if isinstance(part, str):
             text.append(part)
             continue
-        t, s, n = hashes(part, found)
+        t, s, n = hashes(part, found, inner)
         text.append(t)
         linked += len(t) if part.tag == "a" else n
         if not shape or shape[-1] != s:  # a menu stays the same with more entries
             shape.append(s)
-    name = f"{element.tag}.{'.'.join(element.names)}"
     whole, frame = "".join(text), f"{name}({','.join(shape)})"
     if element.tag in BLOCKS and element.tag not in ("html", "body"):
         own = found[id(element)] = []
         if words := " ".join(whole.split()):
             own.append(xxhash.xxh3_64_intdigest(f"{name} {words}") - 2**63)
             if 2 * linked > len(whole):
-                own.append(xxhash.xxh3_64_intdigest(frame) - 2**63)
+                own.append(xxhash.xxh3_64_intdigest(f"{place} {frame}") - 2**63)
     return whole, frame, linked
 
 
@@ -161,8 +162,13 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
     outermost = articles(root)
 
+    def recurs(element: Element) -> bool:
+        own = found.get(id(element), ())
+        # The sources of an article may have the shape of those of others, but not their words.
+        return len(own) == 2 and template.issuperset(own) if outermost else not template.isdisjoint(own)
+
     def walk(element: Element) -> None:
-        if not element.is_text() or not template.isdisjoint(found.get(id(element), ())[bool(outermost) :]):
+        if not element.is_text() or recurs(element):
             return
         if element.tag == "br":
             line.append(" ")

@@ -214,6 +214,20 @@ def test_page_text_is_the_article(spark):
     assert got == {**want, 20: "", 21: "plain text", 22: "cut", 23: "Text"}
 
 
+def page_texts(spark, pages):
+    """Main texts of (url, html) pairs, in their order."""
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in html_text.extract(rows).orderBy("page_id").collect()]
+
+
+def test_lists_of_sources_are_no_menus(spark):
+    menu = "<nav><ul><li><a>Home {0}</a></li></ul></nav>"
+    sources = "<p>Text {0}</p><ul><li><a>Source {0}</a></li></ul>"
+    for tag in ("article", "div"):
+        pages = [("http://a/", f"{menu}<{tag}>{sources if i < 6 or tag == 'article' else '<p>Text {0}</p>'}</{tag}>".format(i)) for i in range(12)]
+        assert page_texts(spark, pages)[:6] == [f"Text {i}\nSource {i}" for i in range(6)]
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Made-up harsh words in a quarter of the texts.
     texts = [prose(i, 4) + (" Gruntbag snarlface." if i % 4 == 0 else "") for i in range(400)]
