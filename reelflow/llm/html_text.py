@@ -2,7 +2,7 @@
 
 Every element's subtree is hashed, once with its text and, if it consists of
 links, once by its shape and place alone, since menus keep these while their words
-change.  Spark counts on how many pages of its
+change.  Spark counts on how many different pages of its
 host each hash occurs; subtrees that recur on most pages are the site's template
 and are deleted; within an article only link lists whose words recur are, as a paragraph may
 well be on many pages.  Elements that declare themselves as something else than text
@@ -197,13 +197,16 @@ def templates(pages: DataFrame) -> DataFrame:
             for some in slices(frame):
                 rows = []
                 for host, page in zip(some["host"], some["html"]):
-                    found: dict[int, list[int]] = {}
-                    hashes(parse(page), found)
-                    rows += [(host, h) for h in {0, *(h for own in found.values() for h in own)}]
-                yield pd.DataFrame(rows, columns=["host", "hash"])
-
+                    root, found = parse(page), {}
+                    whole, _, _ = hashes(root, found)
+                    main = [h for a in articles(root) for h in found[id(a)][:1]] or whole.split()
+                    rows.append((host, xxhash.xxh3_64_intdigest(repr(main)) - 2**63, sorted({0, *(h for own in found.values() for h in own)})))
+                yield pd.DataFrame(rows, columns=["host", "page", "hashes"])
+
+    # Pages with the same article, or without one the same text, count once, whatever their addresses and adverts.
+    distinct = pages.mapInPandas(run, "host string, page long, hashes array<long>").groupBy("host", "page").agg(F.min("hashes").alias("hashes"))
     # Hash 0 stands for the page itself.
-    counts = pages.mapInPandas(run, "host string, hash long").groupBy("host", "hash").agg(F.count("*").alias("n"))
+    counts = distinct.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
     sites = counts.filter((F.col("hash") == 0) & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("pages"))
     often = counts.filter((F.col("hash") != 0) & (F.col("n") >= LEAST_PAGES)).join(sites, "host").filter(F.col("n") >= SHARE * F.col("pages"))
     return often.groupBy("host").agg(F.collect_list("hash").alias("template"))

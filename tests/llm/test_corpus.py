@@ -228,6 +228,13 @@ def test_lists_of_sources_are_no_menus(spark):
         assert page_texts(spark, pages)[:6] == [f"Text {i}\nSource {i}" for i in range(6)]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<div><p>Often copied</p></div>"
+    for url in ("http://a/{}", None):
+        pages = [(url and url.format(i), copy if i < 15 else f"<div><p>Text {i}</p></div>") for i in range(20)]
+        assert page_texts(spark, pages) == ["Often copied"] * 15 + [f"Text {i}" for i in range(15, 20)]
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Made-up harsh words in a quarter of the texts.
     texts = [prose(i, 4) + (" Gruntbag snarlface." if i % 4 == 0 else "") for i in range(400)]
