@@ -6,7 +6,8 @@ change.  Spark counts on how many different pages of its
 host each hash occurs; subtrees that recur on most pages are the site's template
 and are deleted; within an article only link lists whose words recur are, as a paragraph may
 well be on many pages.  Elements that declare themselves as something else than text
-(scripts, menus, forms, ...) go on hosts with few pages, too.
+(scripts, menus, forms, ...) go on hosts with few pages, too; a name alone never
+removes most of a page's text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements that are never part of the text, and words that name such parts in class, id or role.
+# Elements that are never part of the text, and whole names of such parts in class, id or role.
 NO_TEXT = frozenset(
     "head script style noscript template nav footer aside form button select datalist textarea iframe object svg canvas audio video "
     "menu dialog".split()
@@ -60,19 +61,29 @@ ENDED_BY = {
 
 
 class Element:
-    __slots__ = ("tag", "names", "inside")
+    __slots__ = ("tag", "names", "inside", "size", "kept")
 
     def __init__(self, tag: str, names: tuple[str, ...] = ()):
         self.tag, self.names, self.inside = tag, names, []
+        self.size = 0  # letters outside links and elements without text
+        self.kept = tag in ("html", "body")  # whatever its names say
 
     def is_text(self) -> bool:
-        return self.tag not in NO_TEXT and not NO_TEXT_NAMES.intersection(self.names)
+        return self.tag not in NO_TEXT and (self.kept or NO_TEXT_NAMES.isdisjoint(self.names))
+
+    def measure(self) -> int:
+        """Sets the sizes in this subtree and returns its own."""
+        for part in self.inside:
+            self.size += sum(map(len, part.split())) if isinstance(part, str) else part.measure()
+        if self.tag == "a" or self.tag in NO_TEXT:
+            self.size = 0
+        return self.size
 
 
 def parse(page: str) -> Element:
     """The elements of a page, strings between them; end tags may be missing."""
     root = Element("html")
-    open_, at = [root], 0
+    open_, at, named = [root], 0, []
     while found := MARKUP.search(page, at):
         if found.start() > at:
             open_[-1].inside.append(page[at : found.start()])
@@ -99,7 +110,9 @@ def parse(page: str) -> Element:
             if open_[i].tag in BLOCKS:
                 break
         names = " ".join(n.strip("\"'") for n in FRAME_NAME.findall(attributes)).lower() if attributes else ""
-        element = Element(tag, tuple(re.split(r"[\s_-]+", names)) if names else ())
+        element = Element(tag, tuple(names.split()))
+        if not element.is_text():
+            named.append(element)
         open_[-1].inside.append(element)
         if tag in RAW:
             close = re.compile(rf"</{tag}[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -107,6 +120,9 @@ def parse(page: str) -> Element:
         elif tag not in VOID:
             open_.append(element)
     open_[-1].inside.append(page[at:])
+    root.measure()
+    for element in named:
+        element.kept = 2 * element.size > root.size
     return root
 
 

@@ -235,6 +235,15 @@ def test_copies_of_a_page_are_no_template(spark):
         assert page_texts(spark, pages) == ["Often copied"] * 15 + [f"Text {i}" for i in range(15, 20)]
 
 
+def test_names_do_not_remove_the_text(spark):
+    pages = [
+        '<body class="page has-sidebar search"><div class="content with-sidebar"><p>Text</p></div><div class="sidebar">Ad</div></body>',
+        '<div class="widget"><p>A longer text</p></div><div class="cookie">Notice</div>',
+        '<article><p>Text</p><div class="related-work">Earlier work</div><section id="comment-on-the-law">The law</section></article>',
+    ]
+    assert page_texts(spark, [("http://a/", p) for p in pages]) == ["Text", "A longer text", "Text\nEarlier work\nThe law"]
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Made-up harsh words in a quarter of the texts.
     texts = [prose(i, 4) + (" Gruntbag snarlface." if i % 4 == 0 else "") for i in range(400)]
