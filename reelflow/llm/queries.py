@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, html_text, near_duplicates, packing, passages, token_counts, toxicity, url_filter, vector_search
+from . import bpe, clustering, html_text, near_duplicates, packing, passages, token_counts, toxicity, url_filter, vector_search
 from .rows import read, tokenizer_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -72,3 +72,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster around 40 centroids after five rounds."""
+    return clustering.cluster(read(spark, folder, "embeddings"), k=40, rounds=5, width=64)
