@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, clustering, html_text, near_duplicates, packing, passages, token_counts, toxicity, url_filter, vector_search
+from . import bpe, clustering, contamination, html_text, near_duplicates, packing, passages, token_counts, toxicity, url_filter, vector_search
 from .rows import read, tokenizer_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -77,3 +77,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's cluster around 40 centroids after five rounds."""
     return clustering.cluster(read(spark, folder, "embeddings"), k=40, rounds=5, width=64)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is taken from benchmark items, and from which."""
+    found = contamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )

@@ -53,3 +53,10 @@ def slices(frame, rows: int = BATCH_ROWS):
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def portions(frame, column: str = "text", size: int = 2**23):
+    """The pandas frame in pieces of consecutive rows whose texts have about ``size`` characters together; a longer text stands alone."""
+    part = frame[column].str.len().cumsum().floordiv(size)
+    for _, some in frame.groupby(part, sort=False):
+        yield some
