@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, clustering, contamination, html_text, near_duplicates, packing, passages, token_counts, toxicity, url_filter, vector_search
+from . import (
+    bpe, clustering, contamination, html_text, near_duplicates, packing, passages, spelling, token_counts, toxicity, url_filter,
+    vector_search,
+)
 from .rows import read, tokenizer_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -79,6 +82,11 @@ def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster(read(spark, folder, "embeddings"), k=40, rounds=5, width=64)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with their more frequent spellings; one word in 199 loses a letter first, as a test."""
+    return spelling.group_variants(read(spark, folder, "documents"), shortest=6, least=5, factor=5, every=199)
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is taken from benchmark items, and from which."""
     found = contamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
