@@ -29,11 +29,11 @@ from .rows import cut_lineage, portions, texts
 HELD = 200_000
 # Words of a block that are compared at once; larger blocks are compared part by part.
 BLOCK = 2048
-# Rows that a task receives at once, and those compared in one product if their blocks are small.
-TASK_ROWS = 100_000
-PRODUCT = 384
+# Rows that are compared in one task, and those that enter one product.
+TASK_ROWS = 50_000
+PRODUCT = 256
 # Columns of the letter counts; letters that share one only make the first filter weaker.
-COLUMNS = 64
+COLUMNS = 32
 GROUPS = 4
 # The pairs of groups in which two words can agree.
 AGREED = list(combinations(range(GROUPS), 2))
@@ -115,58 +115,54 @@ def in_blocks(counted: DataFrame) -> DataFrame:
     return counted.mapInPandas(run, "agreed int, block long, word binary, n long")
 
 
-def _mismatch(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Letters that the rows have in common before the first difference."""
-    return (a != b).argmax(1)
+def padded(found: list[bytes]) -> np.ndarray:
+    """The letters of each word in a row, filled up with zeros."""
+    return np.array(found).view(np.uint8).reshape(len(found), -1)
+
+
+def close_pairs(found: list[bytes], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs i < j < ``reach[i]`` of different words that one letter added, dropped or replaced makes equal."""
+    counts = letter_counts(found).astype(np.float32)
+    size, one = (counts**2).sum(1, keepdims=True), np.ones((len(found), 1), np.float32)
+    # One product gives |a|^2 + |b|^2 - 2ab for all pairs.
+    left, right = np.hstack([-2 * counts, size, one]), np.hstack([counts, one, size])
+    ahead, back = padded(found), padded([w[::-1] for w in found])
+    length = np.fromiter(map(len, found), np.int64, len(found))
+    pairs = []
+    for start in range(0, len(found), PRODUCT):
+        stop = min(start + PRODUCT, len(found))
+        i, j = np.stack(np.nonzero(left[start:stop] @ right[start : reach[stop - 1]].T <= 2)) + start
+        fit = (j > i) & (j < reach[i])
+        i, j = i[fit], j[fit]
+        # Letters in common before the first difference, from either end.
+        common = (ahead[i] != ahead[j]).argmax(1) + (back[i] != back[j]).argmax(1)
+        fit = common >= np.maximum(length[i], length[j]) - 1
+        pairs.append((i[fit], j[fit]))
+    i, j = zip(*pairs)
+    return np.concatenate(i), np.concatenate(j)
 
 
-def one_edit_apart(found: list[bytes], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether the different words i and j become equal by one letter added, dropped or replaced."""
-    ahead, back = np.array(found), np.array([w[::-1] for w in found])
-    ahead, back = (x.view(np.uint8).reshape(len(found), -1) for x in (ahead, back))
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return _mismatch(ahead[i], ahead[j]) + _mismatch(back[i], back[j]) >= np.maximum(sizes[i], sizes[j]) - 1
-
-
-def close_pairs(found: list[bytes], agreed: np.ndarray, cell: np.ndarray, part: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of words of one cell that are one edit apart, each only in the first set of blocks in which they meet.
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of words one edit apart in the cells of a task, from both sides.
 
-    Cells that compare two parts of a block (``split``) leave out pairs within a part.
+    A pair counts only in the first set of blocks in which both words meet; cells
+    that compare two parts of a block (``split``) leave out pairs within a part.
     """
-    counts, sizes = letter_counts(found), np.fromiter(map(len, found), np.int64, len(found))
-    gram = counts.astype(np.float32)
-    gram = gram @ gram.T
-    own = gram.diagonal()
-    near = (own[:, None] + own - 2 * gram <= 2) & (cell[:, None] == cell)
-    i, j = np.nonzero(np.triu(near, 1))
-    fit = (np.abs(sizes[i] - sizes[j]) <= 1) & (~split[i] | (part[i] != part[j]))
+    rows = rows.assign(size=rows["word"].str.len()).sort_values(["cell", "size"], ignore_index=True)
+    # In the order of cells and lengths, a word is compared up to the end of the next length in its cell.
+    cell = np.cumsum(np.diff(rows["cell"], prepend=rows["cell"][0]) != 0)
+    order = cell * (rows["size"].max() + 2) + rows["size"].to_numpy()
+    found = rows["word"].tolist()
+    i, j = close_pairs(found, np.searchsorted(order, order + 1, side="right"))
+    agreed, part, split = (rows[c].to_numpy() for c in ("agreed", "part", "split"))
+    fit = ~split[i] | (part[i] != part[j])
     i, j = i[fit], j[fit]
+    counts = letter_counts(found)
     same = (counts[i] == counts[j]).reshape(-1, COLUMNS // GROUPS, GROUPS).all(1)
     first = np.stack([same[:, a] & same[:, b] for a, b in AGREED], 1).argmax(1)
     i, j = i[first == agreed[i]], j[first == agreed[i]]
-    right = one_edit_apart(found, i, j) if len(i) else np.empty(0, bool)
-    return i[right], j[right]
-
-
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """All pairs in the cells of a task, from both sides."""
-    rows = rows.sort_values("cell", kind="stable")
-    cell, n = rows["cell"].to_numpy(), rows["n"].to_numpy()
-    found = rows["word"].to_numpy()
-    starts = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] - 1)), len(cell))
-    # Words that are alone in their cell have nothing to be compared with.
-    out, begin = [], 0
-    while begin < len(starts) - 1:
-        # As many whole cells as one product takes, and at least one.
-        end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + PRODUCT, side="right")) - 1)
-        at = slice(starts[begin], starts[end])
-        if end - begin < at.stop - at.start:
-            columns = (rows[c].to_numpy()[at] for c in ("agreed", "cell", "part", "split"))
-            i, j = close_pairs(found[at].tolist(), *columns)
-            i, j = np.concatenate([i, j]) + at.start, np.concatenate([j, i]) + at.start
-            out.append(pd.DataFrame({"word": found[i], "near": found[j], "n": n[j]}))
-        begin = end
-    return pd.concat(out) if out else pd.DataFrame({"word": [], "near": [], "n": []})
+    i, j = np.concatenate([i, j]), np.concatenate([j, i])
+    return pd.DataFrame({"word": rows["word"].to_numpy()[i], "near": rows["word"].to_numpy()[j], "n": rows["n"].to_numpy()[j]})
 
 
 def near_words(counted: DataFrame) -> DataFrame:
@@ -189,7 +185,8 @@ def near_words(counted: DataFrame) -> DataFrame:
         .drop("low", "high")
     )
     tasks = rows.count() // TASK_ROWS + 1
-    return cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInPandas(_compare, "word binary, near binary, n long")
+    cells = cells.withColumn("task", F.pmod("cell", F.lit(tasks))).repartition(tasks, "task")
+    return cells.groupBy("task").applyInPandas(_compare, "word binary, near binary, n long")
 
 
 def roots(forms: DataFrame, largest: int, factor: int) -> DataFrame:
