@@ -10,17 +10,17 @@ Their ids are kept in a table of bounded size.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from .rows import slices, texts
@@ -111,17 +111,32 @@ class Encoder:
     def word_ids(self, word: str) -> bytes:
         return b"".join([self.parts[piece] for piece in self.pieces(word)])
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a whole text; special strings inside it become their special ids."""
-        if self.special and "<" in text and (found := self.special_re.search(text)):
-            return (
-                self.encode(text[: found.start()])
-                + np.array([self.special[found.group()]], "<u4").tobytes()
-                + self.encode(text[found.end() :])
-            )
+    def plain_ids(self, text: str) -> bytes:
+        """Token ids of a text without special strings."""
         words = [w for w in WHITE_SPACE.split(text) if w] if SEPARATORS.search(text) else text.split()
         return b"".join([self.words[w] for w in words])
 
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text; special strings inside it become their special ids."""
+        parts, at = [], 0
+        if self.special and "<" in text:
+            for found in self.special_re.finditer(text):
+                parts += self.plain_ids(text[at : found.start()]), np.array([self.special[found.group()]], "<u4").tobytes()
+                at = found.end()
+        return b"".join([*parts, self.plain_ids(text[at:] if at else text)])
+
+    @cached_property
+    def names(self) -> np.ndarray:
+        """The token of each id."""
+        return np.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], object)
+
+    def decode(self, ids: bytes) -> str:
+        """The text that the tokenizer gives back for the ids, special tokens included."""
+        numbers = np.frombuffer(ids, "<u4")
+        if self.tokenizer.decoder is None:
+            return " ".join(self.names[numbers].tolist())
+        return self.tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
+
 
 @cache
 def encoder(path: str) -> Encoder:
@@ -152,23 +167,28 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = encoder(path).tokenizer
-        names = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
+        codes = encoder(path)
         for frame in frames:
             for part in slices(frame):
-                ids = [np.frombuffer(x or b"", "<u4") for x in part["ids"]]
-                plain = tokenizer.decoder is None
-                out = [" ".join(names[x].tolist()) if plain else tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids]
-                yield part.assign(decoded=out)
+                yield part.assign(decoded=[codes.decode(x or b"") for x in part["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids binary, decoded string")
 
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
-    """Per document the number of tokens and the digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, path), path).select(
-        "doc_id",
-        F.expr("CAST(octet_length(ids) DIV 4 AS LONG)").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document the number of tokens and the digests of its ids and of the text decoded from them.
+
+    Encoding and decoding share a worker, and neither ids nor decoded texts leave it.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = encoder(path)
+        for frame in frames:
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = codes.encode(text)
+                decoded = codes.decode(ids).encode()
+                rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]).astype({"doc_id": frame["doc_id"].dtype})
+
+    return texts(docs).mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -67,9 +67,21 @@ def test_encoding_and_decoding_equal_the_tokenizer(docs, no_docs):
         want = tokenizer.encode(ODD[r["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["ids"], "<u4").tolist() == want
         assert r["decoded"] == tokenizer.decode(want, skip_special_tokens=False)
+    for r in bpe.encoded_digests(docs, path).collect():
+        want = tokenizer.encode(ODD[r["doc_id"]] or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(want, skip_special_tokens=False)
+        assert r["n_tokens"] == len(want)
+        assert r["ids_sha256"] == hashlib.sha256(np.array(want, "<u4").tobytes()).hexdigest()
+        assert r["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
     assert bpe.encoded_digests(no_docs, path).count() == 0
 
 
+def test_encoding_takes_any_number_of_special_strings():
+    path = tokenizer_path(WORD_BPE)
+    text = "a b<|endoftext|> <|startoftext|>" * 50_000
+    assert np.frombuffer(bpe.Encoder(path).encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_as_short_as_best_fit(docs, no_docs):
     path = tokenizer_path(WORD_BPE)
     rows = packing.pack(docs, path, capacity=256).collect()
