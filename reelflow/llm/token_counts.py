@@ -12,17 +12,22 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .rows import slices, stored, texts
+from .rows import BATCH_ROWS, stored, texts
 
 # The most frequent pre-tokens, which every task looks up by itself: a bound on what is collected and broadcast.
 COMMON = 250_000
 # Distinct pre-tokens that a Python worker gathers before it hands them to Spark, which adds them up within the task.
 HELD = 100_000
 
+FREQUENCIES = pa.schema(
+    [("doc_id", pa.int64()), ("digest", pa.int64()), ("word", pa.string()), ("n", pa.int64()), ("n_bytes", pa.int64()), ("copies", pa.int64())]
+)
+
 LONG_SPACE = re.compile(r"\s\s")
 PRE_TOKENS = re.compile(r"\s*\S+|\s+")
 
@@ -38,18 +43,26 @@ def pre_tokens(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
 
+def rows_of(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
+    """The columns of a batch as Python values, for a bounded number of rows at a time."""
+    for start in range(0, batch.num_rows, BATCH_ROWS):
+        yield batch.slice(start, BATCH_ROWS).to_pydict()
+
+
 def piece_counts(docs: DataFrame, path: str) -> DataFrame:
     """Every distinct pre-token of the corpus with its occurrences ``n`` and the number of its ``pieces``."""
 
-    def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = lambda: pa.RecordBatch.from_pydict({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
+        for batch in batches:
             seen: Counter[str] = Counter()
-            for text in frame["text"]:
-                seen.update(pre_tokens(text))
-                if len(seen) > HELD:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+            for some in rows_of(batch):
+                for text in some["text"]:
+                    seen.update(pre_tokens(text))
+                    if len(seen) > HELD:
+                        yield gathered()
+                        seen.clear()
+            yield gathered()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(path)
@@ -57,7 +70,7 @@ def piece_counts(docs: DataFrame, path: str) -> DataFrame:
             found = tokenizer.encode_batch_fast(frame["word"].tolist(), add_special_tokens=False)
             yield frame.assign(pieces=[len(x) for x in found])
 
-    distinct = docs.mapInPandas(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    distinct = docs.select("text").mapInArrow(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return distinct.mapInPandas(count, "word string, n long, pieces long")
 
 
@@ -92,10 +105,10 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     pieces = stored(piece_counts(docs, path))
     common = docs.sparkSession.sparkContext.broadcast(_most_common(pieces))
 
-    def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
-        for frame in frames:
-            for some in slices(frame):
+        for batch in batches:
+            for some in rows_of(batch):
                 rows = []
                 for doc_id, text, digest in zip(some["doc_id"], some["text"], some["digest"]):
                     total = 0
@@ -105,11 +118,11 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
                         else:
                             rows.append((doc_id, digest, word, n, 0, 0))
                     rows.append((doc_id, digest, f"sum {doc_id}", total, len(text.encode()), 1))
-                yield pd.DataFrame(rows, columns=["doc_id", "digest", "word", "n", "n_bytes", "copies"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), FREQUENCIES.types)], schema=FREQUENCIES)
 
     # One more row for each document carries the tokens of its common pre-tokens and its size.  Its word is
     # no pre-token, as white space follows a letter, and differs by document, so that the join spreads it.
-    rows = docs.withColumn("digest", F.xxhash64("text")).mapInPandas(
+    rows = docs.withColumn("digest", F.xxhash64("text")).mapInArrow(
         frequencies, "doc_id long, digest long, word string, n long, n_bytes long, copies long"
     )
     return (
