@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import billing, catalog, charts, delivery, facts, geo, quality, ratings, rebalance, recommend, viewing
+from .operators import billing, catalog, charts, delivery, facts, geo, quality, ratings, rebalance, recommend, similar, viewing
 from .plans import audit, batches, daily, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
@@ -181,6 +181,11 @@ def lookup_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.lookup_recommendations(t.play_requests, t.accounts, recs)
 
 
+def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return similar.similar_titles(_facts(t), t.films)
+
+
 def subscription_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.subscription_trend(_tables(spark, source_dir).payments)
 
