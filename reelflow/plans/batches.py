@@ -48,11 +48,11 @@ def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.dat
         debit.select("server_id", F.col("free_bandwidth").cast("int")), "server_id"
     ).select(*SCHEMAS["cdn_servers"].fieldNames())
     run = warehouse.commit(
-        {"decisions": routes, "sessions": new_sessions, "playbacks": new_playbacks, "cdn_servers": servers},
+        {"routing_decisions": routes, "sessions": new_sessions, "playbacks": new_playbacks, "cdn_servers": servers},
         appended=("sessions", "playbacks"),
         bases={name: table_path(t.root, name) for name in ("sessions", "playbacks")},
     )
-    return run["decisions"]
+    return run["routing_decisions"]
 
 
 def purchase_intake(t: Tables, warehouse: Warehouse, as_of: str | dt.date = "2025-12-31") -> DataFrame:
@@ -75,11 +75,11 @@ def purchase_intake(t: Tables, warehouse: Warehouse, as_of: str | dt.date = "202
     old_due = warehouse.current("payment_due")
     due = due_rows if old_due is None else old_due.join(due_rows.select("user_id"), "user_id", "left_anti").unionByName(due_rows)
     run = warehouse.commit(
-        {"decisions": decisions, "accounts": accounts, "payments": payments, "payment_due": due},
+        {"purchase_decisions": decisions, "accounts": accounts, "payments": payments, "payment_due": due},
         appended=("payments",),
         bases={"payments": table_path(t.root, "payments")},
     )
-    return run["decisions"]
+    return run["purchase_decisions"]
 
 
 def title_ingestion(t: Tables, warehouse: Warehouse, batch_start: str | dt.date = "2025-12-01") -> DataFrame:

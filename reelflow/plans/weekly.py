@@ -79,10 +79,22 @@ def add_to_cache(media_files: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def prefetch(t: Tables, warehouse: Warehouse, recommendations: DataFrame, as_of: str | dt.date = "2025-12-31",
+             pick: str = "least") -> DataFrame:
+    """Add the new (server, file) pairs to the stored cache contents and return them; nothing is evicted."""
+    run_id = new_run_id()
+    pairs_path = warehouse.stage(run_id, "prefetch_pairs", prefetch_pairs(t, recommendations, as_of, pick))
+    pairs = t.spark.read.parquet(pairs_path)
+    files_path = warehouse.stage(run_id, "media_files", add_to_cache(t.media_files, pairs))
+    warehouse.publish(run_id, {"prefetch_pairs": pairs_path, "media_files": files_path})
+    return pairs
+
+
 def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str | dt.date = "2025-12-31",
-                    pick: str = "least") -> DataFrame:
+                    pick: str = "least", recommendations: DataFrame | None = None) -> DataFrame:
     """Charts, then rebalancing advice from the chart written in this run, then the prefetch plan.
 
+    Without ``recommendations`` they are computed for every account.
     The charts and the extended cache contents are published together.
     Columns: kind, source_server, file_id, dest_server.
     """
@@ -90,9 +102,9 @@ def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str |
     staged = {name: warehouse.stage(run_id, name, df) for name, df in compute_charts(t, week, as_of).items()}
     written_country = t.spark.read.parquet(staged["chart_country"])
     advice = rebalance_advice(t, written_country, week)
-    facts = playback_facts(t.playbacks, t.sessions, t.media_files)
-    recs = recommend(t.accounts, facts, t.films)
-    pairs_path = warehouse.stage(run_id, "prefetch_pairs", prefetch_pairs(t, recs, as_of, pick))
+    if recommendations is None:
+        recommendations = recommend(t.accounts, playback_facts(t.playbacks, t.sessions, t.media_files), t.films)
+    pairs_path = warehouse.stage(run_id, "prefetch_pairs", prefetch_pairs(t, recommendations, as_of, pick))
     pairs = t.spark.read.parquet(pairs_path)
     staged["prefetch_pairs"] = pairs_path
     staged["media_files"] = warehouse.stage(run_id, "media_files", add_to_cache(t.media_files, pairs))

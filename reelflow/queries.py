@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import billing, catalog, charts, delivery, facts, geo, quality, ratings, rebalance, recommend, similar, viewing
-from .plans import audit, batches, daily, weekly
+from .plans import audit, batches, cycle, daily, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
 from .sources.tables import Tables
 from .streaming import jobs as streams
+from .streaming import peaks
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -280,13 +281,17 @@ def cache_target(spark: SparkSession, source_dir: str) -> DataFrame:
 def prefetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     recs = recommend.recommend(t.accounts, _facts(t), t.films)
-    return weekly.prefetch_pairs(t, recs)
+    return weekly.prefetch(t, _warehouse(spark, "prefetch_plan"), recs)
 
 
 def weekly_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly.weekly_delivery(_tables(spark, source_dir), _warehouse(spark, "weekly_delivery"))
 
 
+def operations_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cycle.operations_cycle(_tables(spark, source_dir), _warehouse(spark, "operations_cycle"))
+
+
 # Purchases ---------------------------------------------------------------------
 
 
@@ -404,3 +409,10 @@ def stream_country_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     streams.stream_country_chart(spark, source_dir, t.sessions, t.media_files, t.countries, out, ck,
                                  name_glob="playbacks.parquet")
     return streams.latest_batch(spark, out)
+
+
+def server_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    out, ck = _stream_dirs(spark, "server_daily_peak")
+    peaks.server_daily_peak(spark, source_dir, t.media_files, t.cdn_servers, out, ck, name_glob="playbacks.parquet")
+    return peaks.daily_peaks(spark, out, t.cdn_servers)

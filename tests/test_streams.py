@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -13,8 +14,9 @@ import pytest
 
 from reelflow.operators import charts, facts
 from reelflow.oracle import reference_sql
+from reelflow.sources.schemas import SCHEMAS
 from reelflow.sources.tables import Tables, table_path
-from reelflow.streaming import jobs
+from reelflow.streaming import jobs, peaks
 
 from .conftest import assert_same_rows, data_dir, duck_views
 
@@ -118,3 +120,44 @@ def test_bandwidth_stream_equals_batch_for_every_arrival_order(spark, order):
     got = jobs.bandwidth_totals(spark, f"{run}/out", t.cdn_servers)
     want = duck_views(folder).sql(reference_sql()["bandwidth_stream"]).fetchall()
     assert_same_rows(got.collect(), want, got.columns, f"bandwidth_stream in order {order}")
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 2, 0)])
+def test_daily_peaks_are_corrected_by_late_rows_after_a_restart(spark, order):
+    """The last two files arrive after the stream has stopped; in the second order they hold the earliest playbacks."""
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    paths = split_into(folder, "playbacks", 4, order_by="play_start")
+    paths = [paths[i] for i in order]
+    landing = arrive(paths, 2)
+    run = tempfile.mkdtemp(prefix="run-peaks-")
+    args = (t.media_files, t.cdn_servers, f"{run}/out", f"{run}/ck")
+    peaks.server_daily_peak(spark, landing, *args, files_per_batch=1)
+    early = peaks.daily_peaks(spark, f"{run}/out", t.cdn_servers).collect()
+    add_files(landing, paths[2:])
+    peaks.server_daily_peak(spark, landing, *args, files_per_batch=1)
+    got = peaks.daily_peaks(spark, f"{run}/out", t.cdn_servers)
+    want = duck_views(folder).sql(reference_sql()["server_daily_peak"]).fetchall()
+    assert_same_rows(got.collect(), want, got.columns, f"server_daily_peak in order {order}")
+    assert len(early) > 0 and set(early) != set(got.collect())
+
+
+def test_daily_peak_of_hand_made_playbacks(spark):
+    """Made-up rows: one playback over midnight, one that hands over to the next in the same instant, one that never lasted."""
+    at = lambda day, hour, minute=0: dt.datetime(2025, 3, day, hour, minute)
+    folder = tempfile.mkdtemp(prefix="run-peak-case-")
+    rows = [
+        (at(1, 23), at(2, 1), 1, "s1"), (at(2, 1), at(2, 2), 2, "s1"), (at(2, 5), at(2, 5), 2, "s1"), (at(4, 9), None, 1, "s1"),
+        (at(2, 3), at(2, 4), 9, "s1"), (at(2, 3), at(2, 4), 1, "gone"), (at(2, 3), at(2, 4), 1, None),
+    ]
+    schema = SCHEMAS["playbacks"]
+    full = [(start, start, 1, end, file_id, server, dt.datetime(2025, 3, 5)) for start, end, file_id, server in rows]
+    spark.createDataFrame([*full, full[0]], schema).coalesce(1).write.parquet(f"{folder}/in")
+    files = spark.createDataFrame([(1, "720p"), (2, "1080P ")], "file_id long, resolution string")
+    servers = spark.createDataFrame([("s1",), ("idle",)], "server_id string")
+    peaks.server_daily_peak(spark, f"{folder}/in", files, servers, f"{folder}/out", f"{folder}/ck")
+    got = {(r.server_id, r.day.day): (r.peak_reserved, r.peak_at) for r in peaks.daily_peaks(spark, f"{folder}/out", servers).collect()}
+    assert got == {
+        ("s1", 1): (3, at(1, 23)), ("s1", 2): (5, at(2, 1)), ("s1", 3): (0, at(3, 0)), ("s1", 4): (3, at(4, 9)),
+        **{("idle", d): (0, at(d, 0)) for d in (1, 2, 3, 4)},
+    }
