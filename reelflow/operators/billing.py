@@ -172,3 +172,37 @@ def subscription_trend(payments: DataFrame, as_of: str | dt.date = "2025-12-31")
         F.sum("revenue").cast("decimal(17,2)").alias("revenue"),
     )
     return counts.where("subscribers + joined + switched_in + lost + switched_out > 0 OR revenue <> 0")
+
+
+def subscription_spells(payments: DataFrame, as_of: str | dt.date = "2025-12-31", max_gap: int = 37) -> DataFrame:
+    """How many of the customers who started on a plan renew at each payment, and how many are still there after it.
+
+    A spell is a run of a user's payment days, each at most ``max_gap`` days after the
+    one before; it belongs to the plan of its first day (the first by name, if there are
+    several).  One that may still go on by ``as_of`` says nothing about its next term.
+    Columns: plan, term, at_risk, renewed, survival.
+    """
+    as_of = to_date(as_of)
+    # Partitioned by user once, for the payment days and for the windows over them.
+    days = (
+        payments.where(F.col("paid_on") <= F.lit(as_of)).select("user_id", "paid_on", norm("plan_name").alias("plan"))
+        .repartition("user_id").groupBy("user_id", "paid_on").agg(F.min("plan").alias("plan"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("paid_on")
+    starts = F.coalesce(F.datediff("paid_on", F.lag("paid_on").over(in_order)) > max_gap, F.lit(True))
+    spells = (
+        days.withColumn("starts", starts.cast("int")).withColumn("spell", F.sum("starts").over(in_order))
+        .groupBy("user_id", "spell")
+        .agg(F.count("*").alias("n"), F.min_by("plan", "paid_on").alias("plan"), F.max("paid_on").alias("last"))
+    )
+    is_open = F.col("last") >= F.lit(as_of - dt.timedelta(days=max_gap))
+    # Few rows are left: one for each plan and number of payments.
+    lengths = spells.groupBy("plan", F.col("n").cast("int").alias("n"), is_open.alias("open")).agg(F.count("*").alias("spells"))
+    terms = lengths.withColumn("term", F.explode(F.sequence(F.lit(1), "n")))
+    renewed = F.col("n") > F.col("term")
+    table = terms.groupBy("plan", "term").agg(
+        F.coalesce(F.sum(F.when(renewed | ~F.col("open"), F.col("spells"))), F.lit(0)).alias("at_risk"),
+        F.coalesce(F.sum(F.when(renewed, F.col("spells"))), F.lit(0)).alias("renewed"),
+    ).where("at_risk > 0")
+    up_to_here = Window.partitionBy("plan").orderBy("term").rowsBetween(Window.unboundedPreceding, 0)
+    return table.withColumn("survival", F.product(F.col("renewed") / F.col("at_risk")).over(up_to_here))

@@ -278,3 +278,46 @@ def release_bandwidth(playbacks: DataFrame, media_files: DataFrame, cdn_servers:
         F.coalesce("_released", F.lit(0)).cast("long").alias("released"),
         (F.col("free_bandwidth") + F.coalesce("_released", F.lit(0))).cast("long").alias("free_bandwidth"),
     )
+
+
+def unserved_demand(play_requests: DataFrame, sessions: DataFrame, media_files: DataFrame, countries: DataFrame,
+                    cdn_servers: DataFrame, payments: DataFrame, plans: DataFrame,
+                    as_of: str | dt.date = "2025-12-31") -> DataFrame:
+    """Why requests are unavailable: per film, country and resolution, what is missing first.
+
+    Reasons, in this order: 'place' (no country), 'plan' (no plan resolution), 'film'
+    (no file at all), 'language', 'resolution', 'container' (no file left that speaks the
+    country's language, has the plan's resolution, is allowed there) and 'cache' (no
+    usable server holds one).  They depend on film, country and resolution alone, so
+    requests are counted first and each combination is looked up once.
+    Columns: film_id, country_code, resolution, reason, requests, users.
+    """
+    args = (play_requests, sessions, media_files, countries, cdn_servers, payments, plans, as_of)
+    unavailable = route_requests(*args).where(F.col("status") == "unavailable").select("request_id")
+    asked = play_requests.select("request_id", "user_id", "film_id", "lon", "lat").join(unavailable, "request_id", "left_semi")
+    plan = current_plan(payments, plans, as_of).select("user_id", "resolution")
+    key = ["film_id", "country_code", "resolution"]
+    demand = locate_points(asked, countries, keep="left").join(plan, "user_id", "left").groupBy(*key).agg(
+        F.count("*").alias("requests"), F.count_distinct("user_id").alias("users")
+    )
+    place = F.broadcast(countries.select("country_code", "primary_language", "banned_containers"))
+    files = media_files.select("film_id", "file_id", "container_id", F.col("resolution").alias("offered"), "audio_languages")
+    held = demand.join(place, "country_code", "left").join(files, "film_id", "left")
+    none = F.array().cast("array<string>")
+    speaks = F.exists(F.coalesce("audio_languages", none), lambda l: norm(l) == norm("primary_language"))
+    fits = speaks & (norm("offered") == norm("resolution"))
+    allowed = fits & ~F.exists(F.coalesce("banned_containers", none), lambda b: norm(b) == norm("container_id"))
+    some = lambda ok: F.coalesce(F.bool_or(ok), F.lit(False))
+    reason = (
+        F.when(F.col("country_code").isNull(), "place")
+        .when(F.col("resolution").isNull(), "plan")
+        .when(~F.col("known"), "film")
+        .when(~F.col("speaks"), "language")
+        .when(~F.col("fits"), "resolution")
+        .when(~F.col("allowed"), "container")
+        .otherwise("cache")
+    )
+    found = held.groupBy(*key, "requests", "users").agg(
+        some(F.col("file_id").isNotNull()).alias("known"), some(speaks).alias("speaks"), some(fits).alias("fits"), some(allowed).alias("allowed")
+    )
+    return found.select(*key, reason.alias("reason"), "requests", "users")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import billing, catalog, charts, delivery, facts, geo, quality, ratings, rebalance, recommend, similar, viewing
+from .operators import billing, catalog, charts, delivery, facts, geo, quality, rating_history, ratings, rebalance, recommend, sharing, similar, viewing
 from .plans import audit, batches, cycle, daily, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
@@ -142,6 +142,11 @@ def title_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.title_rating(t.films, t.reviews)
 
 
+def title_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rating_history.title_rating_history(t.films, t.reviews)
+
+
 def rating_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.rating_refresh(_tables(spark, source_dir), _warehouse(spark, "rating_refresh"))
 
@@ -191,6 +196,15 @@ def subscription_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.subscription_trend(_tables(spark, source_dir).payments)
 
 
+def subscription_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.subscription_spells(_tables(spark, source_dir).payments)
+
+
+def shared_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return sharing.shared_accounts(t.sessions, t.countries)
+
+
 # Content delivery --------------------------------------------------------------
 
 
@@ -215,6 +229,10 @@ def route_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.route_requests(*_delivery_args(_tables(spark, source_dir)))
 
 
+def unserved_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.unserved_demand(*_delivery_args(_tables(spark, source_dir)))
+
+
 def record_playbacks(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.record_playbacks(*_delivery_args(_tables(spark, source_dir)))
 

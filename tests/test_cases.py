@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.functions.columns import haversine_km, rating_points, sunday_week
-from reelflow.operators import billing, delivery, ratings, recommend, viewing
+from reelflow.operators import billing, delivery, rating_history, ratings, recommend, viewing
 from reelflow.operators.facts import current_plan
 from reelflow.sources.schemas import SCHEMAS
+from reelflow.sources.tables import Tables
+
+from .conftest import data_dir
 
 TS = dt.datetime
 
@@ -251,3 +254,30 @@ def test_current_plan_takes_latest_on_or_before(spark):
     assert set(out) == {1, 3}
     assert (out[1].plan_name, out[1].resolution) == ("Plus", "1080p")
     assert out[3].resolution is None
+
+
+def test_rating_history_repeats_until_something_changes(spark):
+    won = lambda day, name: (1, day, name, "best", None)
+    films = frame(spark, "films", [
+        film(1, rating=4.0, added_on=dt.date(2025, 1, 3), awards=[won(dt.date(2025, 1, 5), "Oscar"), won(None, "BAFTA")]),
+        film(2, rating=6.0, added_on=dt.date(2024, 1, 1)),
+        film(3, added_on=dt.date(2025, 1, 9)),
+    ])
+    review = lambda film_id, day, score, up: dict(film_id=film_id, user_id=1, score=score, body="", upvotes=up, downvotes=0, posted_at=TS(*day, 23, 59))
+    reviews = frame(spark, "reviews", [
+        review(1, (2025, 1, 1), 5.0, 1), review(1, (2025, 1, 6), 8.0, 2), review(1, (2025, 1, 6), 8.0, 2),
+        review(2, (2023, 1, 1), 7.0, 0), review(2, (2025, 1, 8), 9.0, 3),
+    ])
+    rows = rating_history.title_rating_history(films, reviews, "2025-01-01", "2025-01-07").orderBy("film_id", "snapshot_on").collect()
+    assert [(r.film_id, r.snapshot_on.day) for r in rows] == [*((1, d) for d in range(3, 8)), *((2, d) for d in range(1, 8))]
+    assert [r.rating for r in rows] == pytest.approx([0.9 * 5 + 0.16] * 2 + [0.9 * 5 + 0.36] + [0.9 * 7 + 0.36] * 2 + [6.0] * 7)
+    assert all(r.weighted_score is None for r in rows if r.film_id == 2)
+
+
+def test_unserved_demand_counts_every_unavailable_request(spark):
+    t = Tables(spark, data_dir("odd"))
+    args = (t.play_requests, t.sessions, t.media_files, t.countries, t.cdn_servers, t.payments, t.plans)
+    demand = delivery.unserved_demand(*args)
+    missed = delivery.route_requests(*args).where("status = 'unavailable'").count()
+    assert demand.agg(F.sum("requests")).first()[0] == missed > 0
+    assert demand.groupBy("film_id", "country_code", "resolution").count().where("count > 1").isEmpty()
