@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import billing, catalog, charts, delivery, facts, geo, quality, rating_history, ratings, rebalance, recommend, sharing, similar, viewing
-from .plans import audit, batches, cycle, daily, weekly
+from .operators import billing, catalog, charts, delivery, facts, flow, geo, quality, rating_history, ratings, rebalance, recommend, sharing, similar, viewing
+from .plans import audit, batches, cycle, daily, reach, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
 from .sources.tables import Tables
@@ -192,6 +192,18 @@ def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar.similar_titles(_facts(t), t.films)
 
 
+def title_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return flow.title_flow(_facts(t), t.films)
+
+
+def viewer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    wh = _warehouse(spark, "viewer_reach")
+    reach.add_viewer_days(_facts(t), t.countries, wh)
+    return reach.viewer_reach(wh)
+
+
 def subscription_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.subscription_trend(_tables(spark, source_dir).payments)
 
