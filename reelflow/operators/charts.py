@@ -36,25 +36,40 @@ def _plays(df: DataFrame, group: str, item: str) -> DataFrame:
     return df.groupBy(group, item).agg(F.count(F.lit(1)).alias("plays"))
 
 
+def country_plays(facts: DataFrame, countries: DataFrame, week: int) -> DataFrame:
+    return _plays(locate_points(weekly_facts(facts, week), countries), "country_code", "film_id")
+
+
 def chart_country(facts: DataFrame, countries: DataFrame, week: int = 1, k: int = 10) -> DataFrame:
     """Top ``k`` films per viewer country by playbacks whose session started in ``week``."""
-    located = locate_points(weekly_facts(facts, week), countries)
-    plays = _plays(located, "country_code", "film_id")
-    ranked = top_k(plays, ["country_code"], [F.desc("plays"), F.asc("film_id")], k)
+    ranked = top_k(country_plays(facts, countries, week), ["country_code"], [F.desc("plays"), F.asc("film_id")], k)
     return ranked.select("country_code", "film_id", F.col("position").cast("int"), "plays")
 
 
+def production_plays(facts: DataFrame, countries: DataFrame, films: DataFrame, week: int) -> DataFrame:
+    located = locate_points(weekly_facts(facts, week), countries)
+    return _plays(located.join(films.select("film_id", "production_country"), "film_id", "inner"), "production_country", "film_id")
+
+
 def chart_production_country(
     facts: DataFrame, countries: DataFrame, films: DataFrame, week: int = 1, k: int = 10
 ) -> DataFrame:
     """Top ``k`` films per production country, counting located playbacks of the week."""
-    located = locate_points(weekly_facts(facts, week), countries)
-    with_country = located.join(films.select("film_id", "production_country"), "film_id", "inner")
-    plays = _plays(with_country, "production_country", "film_id")
-    ranked = top_k(plays, ["production_country"], [F.desc("plays"), F.asc("film_id")], k)
+    ranked = top_k(production_plays(facts, countries, films, week), ["production_country"], [F.desc("plays"), F.asc("film_id")], k)
     return ranked.select("production_country", "film_id", F.col("position").cast("int"), "plays")
 
 
+def plan_plays(facts: DataFrame, accounts: DataFrame, films: DataFrame, payments: DataFrame, plans: DataFrame, week: int,
+               as_of: str | dt.date) -> DataFrame:
+    wk = (
+        weekly_facts(facts, week)
+        .join(accounts.select("user_id"), "user_id", "left_semi")
+        .join(films.select("film_id"), "film_id", "left_semi")
+    )
+    plan = current_plan(payments, plans, as_of).select("user_id", "plan_name")
+    return _plays(wk.join(plan, "user_id", "inner"), "plan_name", "film_id")
+
+
 def chart_plan(
     facts: DataFrame,
     accounts: DataFrame,
@@ -66,22 +81,18 @@ def chart_plan(
     k: int = 10,
 ) -> DataFrame:
     """Top ``k`` films per current plan of the viewer; viewers without a plan drop out."""
-    wk = (
-        weekly_facts(facts, week)
-        .join(accounts.select("user_id"), "user_id", "left_semi")
-        .join(films.select("film_id"), "film_id", "left_semi")
-    )
-    plan = current_plan(payments, plans, as_of).select("user_id", "plan_name")
-    plays = _plays(wk.join(plan, "user_id", "inner"), "plan_name", "film_id")
+    plays = plan_plays(facts, accounts, films, payments, plans, week, as_of)
     ranked = top_k(plays, ["plan_name"], [F.desc("plays"), F.asc("film_id")], k)
     return ranked.select("plan_name", "film_id", F.col("position").cast("int"), "plays")
 
 
+def container_plays(facts: DataFrame, films: DataFrame, week: int) -> DataFrame:
+    return _plays(weekly_facts(facts, week).join(films.select("film_id"), "film_id", "left_semi"), "film_id", "container_id")
+
+
 def chart_container(facts: DataFrame, films: DataFrame, week: int = 1, k: int = 10) -> DataFrame:
     """For each film, its ``k`` most played containers in ``week``."""
-    wk = weekly_facts(facts, week).join(films.select("film_id"), "film_id", "left_semi")
-    plays = _plays(wk, "film_id", "container_id")
-    ranked = top_k(plays, ["film_id"], [F.desc("plays"), F.asc("container_id")], k)
+    ranked = top_k(container_plays(facts, films, week), ["film_id"], [F.desc("plays"), F.asc("container_id")], k)
     return ranked.select("film_id", "container_id", F.col("position").cast("int"), "plays")
 
 

@@ -8,10 +8,12 @@ Jobs that write tables put their snapshots under ``session.warehouse_root``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import billing, catalog, charts, delivery, facts, flow, geo, quality, rating_history, ratings, rebalance, recommend, sharing, similar, viewing
-from .plans import audit, batches, cycle, daily, reach, weekly
+from .plans import audit, batches, chart_updates, cycle, daily, reach, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
 from .sources.tables import Tables
@@ -85,6 +87,13 @@ def weekly_charts(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly.weekly_charts(_tables(spark, source_dir), _warehouse(spark, "weekly_charts"))
 
 
+def chart_delta_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the charts of the playbacks logged before 11 January 2025, then add the later ones."""
+    t, wh = _tables(spark, source_dir), _warehouse(spark, "chart_delta_refresh")
+    chart_updates.update_charts(t, wh, before=dt.datetime(2025, 1, 11, tzinfo=dt.timezone.utc))
+    return chart_updates.update_charts(t, wh)
+
+
 # Viewing analysis ------------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators import ratings
-from reelflow.plans import audit, batches, daily
+from reelflow.plans import audit, batches, chart_updates, daily, weekly
 from reelflow.sources.schemas import SCHEMAS
 from reelflow.sources.snapshots import Warehouse
 from reelflow.sources.tables import SchemaMismatch, Tables, table_path
@@ -169,3 +170,21 @@ def test_reader_refuses_a_changed_type(spark):
     pq.write_table(plans, table_path(folder, "plans"))
     with pytest.raises(SchemaMismatch, match="price"):
         read_table(spark, folder, "plans")
+
+
+def test_chart_updates_count_only_new_playbacks(spark):
+    t, wh = Tables(spark, data_dir("odd")), fresh_warehouse(spark)
+    cut = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    chart_updates.update_charts(t, wh, before=cut)
+    old = wh.current("charts").collect()
+    # The second run gets the new playbacks only: what is stored stands for the others.
+    later = t.replace(playbacks=t.playbacks.where(F.col("logged_at") >= F.lit(cut)))
+    changes = chart_updates.update_charts(later, wh).collect()
+    assert changes
+    want = weekly.weekly_charts(t, fresh_warehouse(spark)).where("chart <> 'rating'")
+    got = wh.current("charts").select("chart", "group_key", "item", "position", F.col("plays").cast("double").alias("value"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    entered = {(r.chart, r.group_key, r.item) for r in changes if r.old_position is None}
+    assert entered.isdisjoint({(r.chart, r.group_key, r.item) for r in old})
+    # Nothing was logged since.
+    assert chart_updates.update_charts(t, wh).isEmpty()
