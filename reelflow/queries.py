@@ -12,7 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import billing, catalog, charts, delivery, facts, flow, geo, quality, rating_history, ratings, rebalance, recommend, sharing, similar, viewing
+from .operators import (
+    billing, catalog, charts, delivery, facts, flow, geo, groups, quality, rating_history, ratings,
+    rebalance, recommend, revenue, sharing, similar, viewing,
+)
 from .plans import audit, batches, chart_updates, cycle, daily, reach, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
@@ -221,6 +224,16 @@ def subscription_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.subscription_spells(_tables(spark, source_dir).payments)
 
 
+def film_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return revenue.film_revenue(t.payments, _facts(t))
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return groups.linked_accounts(t.accounts, t.sessions)
+
+
 def shared_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return sharing.shared_accounts(t.sessions, t.countries)
