@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import charts, rebalance
+from ..operators import charts, eviction, rebalance
 from ..operators.facts import playback_facts
 from ..operators.recommend import recommend
 from ..session import checkpoint_root
@@ -90,6 +90,19 @@ def prefetch(t: Tables, warehouse: Warehouse, recommendations: DataFrame, as_of:
     return pairs
 
 
+def evict(t: Tables, warehouse: Warehouse, recommendations: DataFrame, as_of: str | dt.date = "2025-12-31",
+          pick: str = "least", idle_days: int = 30) -> DataFrame:
+    """Take idle copies off the stored cache contents, except those that prefetching would bring back, and return them."""
+    run_id = new_run_id()
+    uncached = t.media_files.withColumn("cached_on", F.array().cast("array<string>"))
+    wanted = prefetch_pairs(t.replace(media_files=uncached), recommendations, as_of, pick)
+    gone_path = warehouse.stage(run_id, "evicted_copies", eviction.cache_eviction(t.media_files, t.playbacks, wanted, as_of, idle_days))
+    gone = t.spark.read.parquet(gone_path)
+    files_path = warehouse.stage(run_id, "media_files", eviction.without_copies(t.media_files, gone))
+    warehouse.publish(run_id, {"evicted_copies": gone_path, "media_files": files_path})
+    return gone
+
+
 def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str | dt.date = "2025-12-31",
                     pick: str = "least", recommendations: DataFrame | None = None) -> DataFrame:
     """Charts, then rebalancing advice from the chart written in this run, then the prefetch plan.

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (
-    billing, catalog, charts, delivery, facts, flow, geo, groups, quality, rating_history, ratings,
+    billing, catalog, charts, delivery, facts, flow, forecast, geo, groups, quality, rating_history, ratings,
     rebalance, recommend, revenue, sharing, similar, viewing,
 )
-from .plans import audit, batches, chart_updates, cycle, daily, reach, weekly
+from .plans import audit, backtest, batches, chart_updates, cycle, daily, reach, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
 from .sources.tables import Tables
@@ -216,6 +216,10 @@ def viewer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return reach.viewer_reach(wh)
 
 
+def recommendation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backtest.recommendation_backtest(_tables(spark, source_dir))
+
+
 def subscription_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.subscription_trend(_tables(spark, source_dir).payments)
 
@@ -336,6 +340,16 @@ def prefetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly.prefetch(t, _warehouse(spark, "prefetch_plan"), recs)
 
 
+def cache_eviction(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return weekly.evict(t, _warehouse(spark, "cache_eviction"), recommend.recommend(t.accounts, _facts(t), t.films))
+
+
+def load_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return forecast.load_forecast(t.playbacks, t.media_files, t.cdn_servers)
+
+
 def weekly_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly.weekly_delivery(_tables(spark, source_dir), _warehouse(spark, "weekly_delivery"))
 
