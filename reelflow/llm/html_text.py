@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -60,6 +61,10 @@ ENDED_BY = {
 }
 
 
+# Elements nested deeper than this lie side by side, as in browsers.
+DEEPEST = 512
+
+
 class Element:
     __slots__ = ("tag", "names", "inside", "size", "kept")
 
@@ -84,6 +89,13 @@ def parse(page: str) -> Element:
     """The elements of a page, strings between them; end tags may be missing."""
     root = Element("html")
     open_, at, named = [root], 0, []
+    # Elements that began at the greatest depth and have not ended; they end with the one around them.
+    deeper: Counter[str] = Counter()
+
+    def close_from(i: int) -> None:
+        del open_[i:]
+        deeper.clear()
+
     while found := MARKUP.search(page, at):
         if found.start() > at:
             open_[-1].inside.append(page[at : found.start()])
@@ -93,19 +105,22 @@ def parse(page: str) -> Element:
             continue
         tag = tag.lower()
         if end:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                continue
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag == tag:
-                    del open_[i:]
+                    close_from(i)
                     break
             continue
         if tag in ("article", "main"):  # whatever frame element is still open lacks its end tag
             for i, element in enumerate(open_[1:], 1):
                 if not element.is_text():
-                    del open_[i:]
+                    close_from(i)
                     break
         for i in range(len(open_) - 1, 0, -1):
             if tag in ENDED_BY.get(open_[i].tag, ()):
-                del open_[i:]
+                close_from(i)
                 break
             if open_[i].tag in BLOCKS:
                 break
@@ -118,7 +133,10 @@ def parse(page: str) -> Element:
             close = re.compile(rf"</{tag}[^>]*(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif tag not in VOID:
-            open_.append(element)
+            if len(open_) < DEEPEST:
+                open_.append(element)
+            else:
+                deeper[tag] += 1
     open_[-1].inside.append(page[at:])
     root.measure()
     for element in named:

@@ -284,3 +284,11 @@ def test_terms_count_as_often_as_they_occur():
 def test_digests_of_the_empty_text(spark):
     row = bpe.encoded_digests(spark.createDataFrame([(1, None, 0, 0, "")], DOCS), tokenizer_path(WORD_BPE)).first()
     assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
+
+
+def test_page_text_of_deeply_nested_elements():
+    for tag in ("div", "font", "b"):
+        deep = f"<{tag}>a " * 100_000
+        assert html_text.main_text(f"<p>before</p>{deep}", frozenset({1})).split() == ["before", *["a"] * 100_000]
+        closed = f"<main>{deep}{f'</{tag}>' * 100_000}<p>end</p></main><p>outside</p>"
+        assert html_text.main_text(closed).split() == [*["a"] * 100_000, "end"]
