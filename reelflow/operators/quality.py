@@ -98,7 +98,8 @@ def check_values(t: Tables) -> DataFrame:
 
 def key_repeats(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     """Repeat statistics of one table's key (one output row)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Partitioned by the key once; both aggregations then run within the partitions.
+    per_row = df.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(
         F.sum("_rows").alias("rows"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import (
     billing, catalog, charts, delivery, facts, flow, forecast, geo, groups, quality, rating_history, ratings,
@@ -429,13 +430,15 @@ def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every account's recommendations, then refresh only the users of the request batch."""
-    t = _tables(spark, source_dir)
-    wh = _warehouse(spark, "refresh_table")
-    stored = audit.refresh_table(wh, "recommendations", recommend.recommend(t.accounts, _facts(t), t.films))
-    # Fresh rows for the batch's users, taken from the snapshot just written rather than recomputed.
-    users = t.play_requests.select("user_id")
-    return audit.refresh_table(wh, "recommendations", stored, keys=users, key_columns=("user_id",))
+    """Store every user's favorite genres as of 1 December 2025, then refresh only the users with playbacks logged since."""
+    t, wh = _tables(spark, source_dir), _warehouse(spark, "refresh_table")
+    is_new = F.col("logged_at") >= F.lit(dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
+    favorites = lambda rows: recommend.favorite_genres(recommend.user_film_plays(rows), t.films)
+    earlier = facts.playback_facts(t.playbacks.where(~is_new), t.sessions, t.media_files)
+    audit.refresh_table(wh, "favorite_genres", favorites(earlier))
+    users = facts.playback_facts(t.playbacks.where(is_new), t.sessions, t.media_files).select("user_id").distinct()
+    theirs = facts.playback_facts(t.playbacks, t.sessions.join(users, "user_id", "left_semi"), t.media_files)
+    return audit.refresh_table(wh, "favorite_genres", favorites(theirs), keys=users, key_columns=("user_id",))
 
 
 # Streams ---------------------------------------------------------------------------

@@ -58,13 +58,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
-def latest_per_key(spark: SparkSession, out: str, key: str, schema=None) -> DataFrame:
-    """Rows of the latest written batch for each key (the result of an update-mode stream)."""
-    rows = (spark.read.schema(schema) if schema is not None else spark.read).parquet(out)
-    newest = rows.groupBy(key).agg(F.max("batch").alias("_b"))
-    return rows.join(newest, [key]).where(F.col("batch") == F.col("_b")).drop("batch", "_b")
-
-
 # Bandwidth ------------------------------------------------------------------
 
 
@@ -91,7 +84,8 @@ def bandwidth_stream(spark: SparkSession, folder: str, media_files: DataFrame, c
     """Start the bandwidth stream; returns the streaming query (finished when ``available_now``)."""
     updates = bandwidth_updates(read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch),
                                 media_files, cdn_servers)
-    builder = updates.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+    # One row for each server: every batch writes the whole current table.
+    builder = updates.writeStream.outputMode("complete").foreachBatch(_batch_writer(out))
     return _run(builder, checkpoint, available_now)
 
 
@@ -100,7 +94,7 @@ def bandwidth_totals(spark: SparkSession, out: str, cdn_servers: DataFrame) -> D
 
     Columns: server_id, started, ended, open_playbacks, reserved, free_bandwidth.
     """
-    latest = latest_per_key(spark, out, "server_id")
+    latest = latest_batch(spark, out)
     return cdn_servers.select("server_id", "free_bandwidth").join(latest, "server_id", "left").select(
         "server_id",
         F.coalesce("started", F.lit(0)).cast("long").alias("started"),
@@ -145,11 +139,14 @@ def playback_log_ingest(spark: SparkSession, folder: str, sessions: DataFrame, m
                         table_out: str, quarantine_out: str, checkpoint: str, name_glob: str | None = None,
                         files_per_batch: int | None = None, available_now: bool = True):
     """Append arriving distinct playback rows; quarantine rows breaking a rule with the rules they break."""
-    keys = sessions.select(*SESSION_KEY).distinct().withColumn("_has_session", F.lit(True))
+    keys = sessions.select(*SESSION_KEY)
     files = media_files.select("file_id").distinct().withColumn("_has_file", F.lit(True))
 
     def checks(batch: DataFrame) -> DataFrame:
-        return batch.join(keys, list(SESSION_KEY), "left").join(files, "file_id", "left")
+        # Only the sessions of this batch are looked up and made distinct.
+        asked = keys.join(batch.select(*SESSION_KEY).distinct(), list(SESSION_KEY), "left_semi")
+        known = asked.distinct().withColumn("_has_session", F.lit(True))
+        return batch.join(known, list(SESSION_KEY), "left").join(files, "file_id", "left")
 
     rules = {
         "start_end": F.col("play_end").isNull() | (F.col("play_start") <= F.col("play_end")),
