@@ -1,7 +1,7 @@
 """URL rules answered by a cascade of Bloom filters, exactly and without joins.
 
 Rules name a host and the start of a path.  The keys of a page's address that a
-rule could name are its host and every parent domain, each with every start of
+rule could name are its host and every parent domain no longer than theirs, each with every start of
 its path that has the length of some rule's path.  A Bloom filter alone would
 take some keys for listed ones by chance.  But all keys of the corpus are known,
 so a second filter lists those false positives, a third the listed keys that the
@@ -36,11 +36,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(lower, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """All rules that could fit the address, the longest first; of equally long ones that with the longer host."""
+def keys(host: Column, path: Column, path_lengths: list[int], most_labels: int) -> Column:
+    """All rules with a host of at most ``most_labels`` labels that could fit the address, the longest first; of equally long ones that with the longer host."""
     labels = F.split(host, r"\.")
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
     starts = F.filter(
         F.array(*[F.when(F.length(path) >= n, path.substr(1, n)) for n in path_lengths]), lambda p: p.isNotNull()
@@ -141,10 +141,11 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], default: str = "a
     """
     spark = pages.sparkSession
     lengths = sorted({len(path) for _, _, path in rules}) or [0]
+    most_labels = max((host.count(".") + 1 for _, host, _ in rules), default=1)
     verdicts = sorted({verdict for verdict, _, _ in rules})
     host, path = host_and_path(F.col("url"))
     addressed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "keys", keys(F.col("host"), F.col("path"), lengths)
+        "keys", keys(F.col("host"), F.col("path"), lengths, most_labels)
     )
     universe = cut_lineage(addressed.select(F.explode("keys").alias("key")).select(F.xxhash64("key").alias("key_hash")).distinct())
     listing = spark.createDataFrame([(v, h + p) for v, h, p in rules], "verdict string, key string").select(

@@ -130,6 +130,24 @@ def test_search_equals_brute_force(spark):
     assert vector_search.search(vectors.limit(0), vectors).count() == 0
 
 
+def test_url_verdicts_equal_trying_every_rule(spark):
+    rng = random.Random(4)
+    labels, starts = ["com", "net", "a", "b", "example"], ["/", "/x/", "/x/y", "/é"]
+    domain = lambda: ".".join(rng.choice(labels) for _ in range(rng.randint(1, 4)))
+    rules = list({(h, p): (rng.choice(["allow", "block"]), h, p) for h, p in ((domain(), rng.choice(starts)) for _ in range(40))}.values())
+    urls = [f"http://{domain()}{rng.choice(['', *starts])}{rng.choice(['', 'z', '?q=/x/'])}" for _ in range(400)]
+    urls += [None, "", "a.com/x/", "http://" + "a." * 100_000 + "COM/x/y"]
+    rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        fits = [
+            (len(h + p), len(h), h + p, v) for v, h, p in rules
+            if (r["host"] == h or r["host"].endswith("." + h)) and r["path"].startswith(p)
+        ]
+        *_, rule, verdict = max(fits, default=(None, "allow"))
+        assert (r["rule"], r["verdict"]) == (rule, verdict), urls[r["page_id"]][:80]
+
+
 def test_the_longest_url_rule_wins(spark):
     cases = {
         "http://WWW.Example.com/en/1?x": ("www.example.com/en/", "allow"), "https://m.example.com/en/": ("example.com/en/", "block"),
