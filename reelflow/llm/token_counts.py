@@ -7,6 +7,7 @@ document's count is the sum over its pre-tokens, times how often each occurs.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -75,6 +76,8 @@ def piece_counts(docs: DataFrame, path: str) -> DataFrame:
 
 
 def _tokenizer(path: str) -> Tokenizer:
+    # Spark already runs a task on every core; threads of the tokenizer would only hold memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
