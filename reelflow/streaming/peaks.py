@@ -64,13 +64,15 @@ def server_daily_peak(spark: SparkSession, folder: str, media_files: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes = f"{out}/changes/batch={batch_id}"
-        load_changes(batch, media_files, cdn_servers).write.mode("overwrite").partitionBy("day").parquet(changes)
+        rows = load_changes(batch, media_files, cdn_servers).withColumn("month", F.trunc("day", "month"))
+        rows.write.mode("overwrite").partitionBy("month").parquet(changes)
         session = batch.sparkSession
-        schema = "server_id string, hour int, at timestamp_ntz, change long, starts long, batch long, day date"
+        schema = "server_id string, day date, hour int, at timestamp_ntz, change long, starts long, batch long, month date"
         stored = session.read.schema(schema).parquet(f"{out}/changes")
-        # Only the days of this batch are read; their folders are named by the day.
-        touched = stored.where(F.col("batch") == batch_id).select(*HOUR).distinct()
-        hours = hour_summaries(stored.where(F.col("batch") <= batch_id).drop("batch").join(touched, list(HOUR), "left_semi"))
+        # Earlier changes are only read from the folders of the months that this batch touches.
+        touched = stored.where(F.col("batch") == batch_id).select("month", *HOUR).distinct()
+        known = stored.where(F.col("batch") <= batch_id).join(touched, ["month", *HOUR], "left_semi")
+        hours = hour_summaries(known.drop("batch", "month"))
         hours.write.mode("overwrite").parquet(f"{out}/hours/batch={batch_id}")
 
     arrivals = read_arrivals(spark, folder, "playbacks", name_glob, files_per_batch)
