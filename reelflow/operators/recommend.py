@@ -13,11 +13,13 @@ instead generates an exact candidate set per user from three sources:
   and ``x``; ``seen_x`` counts the user's played films with ``x``;
 * films with exactly two favorite items ``x`` and ``y``: the first
   ``5 + seen_xy`` films of each list ``L_(S, x, y)``;
-* films with three or more favorite items: all of them, found through the
-  triples of favorite items they share with the user.
+* films with three or more favorite items: the items are followed in their
+  sort order, from the third on, until the set so far occurs in few films
+  (``FEW_FILMS``), which are all taken; where even the whole set is common, its
+  lists ``L_(S, set)`` give a prefix, as above.
 
-A film whose overlap with the user's favorites is ``S`` (plus at most two
-items) and that lies beyond the prefix of its list is preceded there by
+A film whose overlap with the user's favorites is ``S`` and a set of items and
+that lies beyond the prefix of its list is preceded there by
 at least five unseen films that score at least as much and win the id
 tie-break, so it cannot be in the top five.  Prefix rows are fetched with an
 equi-join on (list, position) from a generated range of positions, never by
@@ -46,6 +48,9 @@ TOP_GENRES = 3
 TOP_DIRECTORS = 3
 TOP_ACTORS = 5
 
+# A set of three or more favorite items in at most this many films makes all of them candidates.
+FEW_FILMS = 100
+
 
 def user_film_plays(facts: DataFrame) -> DataFrame:
     """Playbacks per (user, film) - the pre-aggregated input of every favorite."""
@@ -193,37 +198,33 @@ def ranked_lists(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame
 ITEM = "struct<kind:string,id:bigint>"
 
 
-def film_items(cands: DataFrame) -> Column:
-    """Sorted bonus items of a film: its director and its distinct cast, as (kind, id)."""
-    director = F.when(
-        F.col("director_id").isNotNull(),
-        F.array(F.struct(F.lit("director").alias("kind"), F.col("director_id").alias("id"))),
-    ).otherwise(F.array().cast(f"array<{ITEM}>"))
-    cast = F.transform("f_cast", lambda a: F.struct(F.lit("actor").alias("kind"), a.alias("id")))
-    return F.array_sort(F.concat(director, cast))
+NO_ITEMS = f"cast(array() as array<{ITEM}>)"
 
 
-_PAIRS_SQL = """IF(size({a}) >= 2,
-  flatten(transform(sequence(0, size({a}) - 2), i ->
-    transform(sequence(i + 1, size({a}) - 1), j -> named_struct('x', {a}[i], 'y', {a}[j])))),
-  cast(array() as array<struct<x:{item},y:{item}>>))"""
+def sorted_items(actors: Column, directors: Column) -> Column:
+    """Actors, then directors, as one array of (kind, id)."""
+    def tagged(kind: str, ids: Column) -> Column:
+        return F.transform(ids, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("id")))
 
+    return F.array_sort(F.concat(tagged("actor", actors), tagged("director", directors)))
 
-def item_pairs(sorted_items: str) -> Column:
-    """All pairs (x < y) of a sorted item array column."""
-    return F.expr(_PAIRS_SQL.format(a=sorted_items, item=ITEM))
 
+def item_pairs(items: str) -> Column:
+    """All pairs (x < y) of a sorted item array column, each as an array."""
+    return F.expr(f"""IF(size({items}) >= 2,
+      flatten(transform(sequence(0, size({items}) - 2), i ->
+        transform(sequence(i + 1, size({items}) - 1), j -> array({items}[i], {items}[j])))),
+      cast(array() as array<array<{ITEM}>>))""")
 
-_TRIPLES_SQL = """IF(size({a}) >= 3,
-  flatten(transform(sequence(0, size({a}) - 3), i ->
-    flatten(transform(sequence(i + 1, size({a}) - 2), j ->
-      transform(sequence(j + 1, size({a}) - 1), k -> named_struct('x', {a}[i], 'y', {a}[j], 'z', {a}[k])))))),
-  cast(array() as array<struct<x:{item},y:{item},z:{item}>>))"""
 
+def larger_sets(rows: DataFrame) -> DataFrame:
+    """``rows`` with their item set ``M`` enlarged by each of their ``items`` that sorts after it.
 
-def item_triples(sorted_items: str) -> Column:
-    """All triples (x < y < z) of a sorted item array column."""
-    return F.expr(_TRIPLES_SQL.format(a=sorted_items, item=ITEM))
+    A film has one director and directors sort last, so a director ends a set.
+    """
+    last = F.get("M", F.size("M") - 1)
+    later = F.filter("items", lambda i: (F.size("M") == 0) | ((last["kind"] == "actor") & (i > last)))
+    return rows.withColumn("M", F.explode(F.transform(later, lambda i: F.concat("M", F.array(i)))))
 
 
 def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame, actors: DataFrame) -> DataFrame:
@@ -256,112 +257,86 @@ def genre_points_column() -> Column:
     )
 
 
-def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
-    """Best ``k`` unseen films of every account.  Columns: user_id, film_id, score, rank.
+def candidate_pairs(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int) -> DataFrame:
+    """Distinct (user_id, film_id) pairs, among them the best ``k`` unseen films of every user.
 
-    ``facts`` are the playback facts; they are reduced once to play counts per
-    (user, film), which feed the favorites and the seen set.  All candidate
-    lists (genre subset, plus no item, one favorite item or an item pair) are
-    ranked together and read with one equi-join on (list, position); the
-    candidate pairs are de-duplicated, the seen ones removed, and only then
-    are film attributes and user preferences joined for the final score.
+    ``prefs`` are ``user_preferences``, ``seen`` the films each user has played
+    and ``cands`` the ``candidate_films``.  All lists are ranked together and
+    read with one equi-join on (list, position).
     """
-    users = accounts.select("user_id").distinct()
-    # Several branches read the play counts; write them once to the shared
-    # checkpoint folder instead of re-deriving the facts in every branch.
-    checkpoint_root(accounts.sparkSession)
-    plays = user_film_plays(facts).checkpoint()
-    seen = plays.select("user_id", "film_id")
-    cands = candidate_films(films)
-
-    favorites = all_favorites(plays, films)
-    genres = favorite_genres(plays, films, favorites)
-    directors = favorite_directors(plays, films, favorites)
-    actors = favorite_actors(plays, films, favorites)
-    prefs = user_preferences(users, genres, directors, actors)
-    subsets = prefs.select("user_id", F.explode(genre_subsets("top_genres")).alias("S"))
-
-    none = F.struct(F.lit("none").alias("kind"), F.lit(0).cast("bigint").alias("id"))
-    items = cands.select("film_id", F.explode(film_items(cands)).alias("item"))
-    film_sets = items.groupBy("film_id").agg(F.array_sort(F.collect_list("item")).alias("_items"))
-    film_pairs = film_sets.select("film_id", F.explode(item_pairs("_items")).alias("p")).select(
-        "film_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
-    )
-    fav_items = directors.select(
-        "user_id", F.struct(F.lit("director").alias("kind"), F.col("director_id").alias("id")).alias("item")
-    ).unionByName(actors.select(
-        "user_id", F.struct(F.lit("actor").alias("kind"), F.col("actor_id").alias("id")).alias("item")
-    ))
-    user_sets = fav_items.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("_items"))
-    user_pairs = user_sets.select("user_id", F.explode(item_pairs("_items")).alias("p")).select(
-        "user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    user_items = prefs.select("user_id", "top_genres", sorted_items(F.col("fav_actors"), F.col("fav_directors")).alias("items"))
+    film_items = cands.select(
+        "film_id", "rp", "f_genres", sorted_items(F.col("f_cast"), F.array_compact(F.array("director_id"))).alias("items")
     )
+    users, films = (t.withColumn("M", F.expr(NO_ITEMS)) for t in (user_items, film_items))
+    listed, reading, pairs = films, users, []
+    for size in range(1, TOP_ACTORS + 2):
+        users = larger_sets(users)
+        films = larger_sets(films).join(users.select("M").distinct(), "M", "left_semi")
+        if size > 2:
+            films = films.checkpoint()
+            common = films.groupBy("M").count().where(F.col("count") > FEW_FILMS).select("M").checkpoint()
+            rare = films.join(common, "M", "left_anti").select("M", "film_id")
+            pairs.append(users.select("user_id", "M").join(rare, "M").select("user_id", "film_id"))
+            if common.isEmpty():
+                break
+            users, films = (t.join(common, "M", "left_semi") for t in (users, films))
+        listed, reading = listed.unionByName(films), reading.unionByName(users)
 
-    # Every list L_(S, x, y): films containing the genres S and the items x and y ("none" when absent).
-    film_keys = (
-        cands.select("film_id", none.alias("x"), none.alias("y"))
-        .unionByName(items.select("film_id", F.col("item").alias("x"), none.alias("y")))
-        .unionByName(film_pairs)
-    )
     lists, sizes = ranked_lists(
-        film_keys.join(cands.select("film_id", "rp", "f_genres"), "film_id").select(
-            "film_id", "rp", "x", "y", F.explode(genre_subsets("f_genres")).alias("S")
-        ),
-        ["S", "x", "y"],
-    )
-    # Lists each user reads, with a prefix of k + (films the user has seen that contain x and y).
-    user_keys = (
-        users.select("user_id", none.alias("x"), none.alias("y"))
-        .unionByName(fav_items.select("user_id", F.col("item").alias("x"), none.alias("y")))
-        .unionByName(user_pairs)
-    )
-    # Seen films per list: only the lists made of the favorites a seen film actually shares with its viewer.
-    matched = (
-        seen.join(cands.select("film_id"), "film_id", "left_semi")
-        .join(film_sets, "film_id", "left")
-        .join(user_sets.withColumnRenamed("_items", "_favs"), "user_id", "left")
-        .select(
-            "user_id",
-            F.array_sort(F.array_intersect(F.coalesce("_items", F.array().cast(f"array<{ITEM}>")),
-                                           F.coalesce("_favs", F.array().cast(f"array<{ITEM}>")))).alias("_m"),
-        )
+        listed.select("film_id", "rp", "M", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "M"]
     )
+    # Seen films per list of up to two items; a larger set has no more of them than its first two items.
     seen_keys = (
-        matched.select(
-            "user_id",
-            F.explode(F.concat(
-                F.array(F.struct(none.alias("x"), none.alias("y"))),
-                F.transform("_m", lambda m: F.struct(m.alias("x"), none.alias("y"))),
-                item_pairs("_m"),
-            )).alias("key"),
-        )
-        .groupBy("user_id", F.col("key.x").alias("x"), F.col("key.y").alias("y"))
+        seen.join(film_items.select("film_id", F.col("items").alias("has")), "film_id")
+        .join(user_items.select("user_id", "items"), "user_id")
+        .select("user_id", F.array_sort(F.array_intersect("items", "has")).alias("m"))
+        .select("user_id", F.explode(F.concat(F.array(F.expr(NO_ITEMS)), F.transform("m", lambda i: F.array(i)), item_pairs("m"))).alias("first"))
+        .groupBy("user_id", "first")
         .agg(F.count(F.lit(1)).alias("_seen"))
     )
     wanted = (
-        user_keys.join(subsets, "user_id")
-        .join(sizes, ["S", "x", "y"])
-        .join(seen_keys, ["user_id", "x", "y"], "left")
+        reading.select("user_id", "M", F.slice("M", 1, 2).alias("first"), F.explode(genre_subsets("top_genres")).alias("S"))
+        .join(sizes, ["S", "M"])
+        .join(seen_keys, ["user_id", "first"], "left")
         .select(
-            "user_id", "S", "x", "y",
+            "user_id", "S", "M",
             F.explode(F.sequence(F.lit(1).cast("long"),
                                  F.least(F.lit(k) + F.coalesce("_seen", F.lit(0)), "_size"))).alias("position"),
         )
     )
-    from_lists = wanted.join(lists, ["S", "x", "y", "position"]).select("user_id", "film_id")
+    found = wanted.join(lists, ["S", "M", "position"]).select("user_id", "film_id")
+    for some in pairs:
+        found = found.unionByName(some)
+    return found.distinct()
 
-    # Films with three or more favorite items: met through a triple of them, scored exactly.
-    film_triples = film_sets.select("film_id", F.explode(item_triples("_items")).alias("t")).select(
-        "film_id", F.col("t.x").alias("x"), F.col("t.y").alias("y"), F.col("t.z").alias("z")
-    )
-    user_triples = user_sets.select("user_id", F.explode(item_triples("_items")).alias("t")).select(
-        "user_id", F.col("t.x").alias("x"), F.col("t.y").alias("y"), F.col("t.z").alias("z")
-    )
-    by_triple = user_triples.join(film_triples, ["x", "y", "z"]).select("user_id", "film_id")
 
-    pairs = from_lists.unionByName(by_triple).distinct().join(seen, ["user_id", "film_id"], "left_anti")
+def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
+    """Best ``k`` unseen films of every account.  Columns: user_id, film_id, score, rank.
+
+    ``facts`` are the playback facts; they are reduced once to play counts per
+    (user, film), which feed the favorites and the seen set.  Seen films are
+    removed from the candidate pairs, and only then are film attributes and
+    user preferences joined for the final score.
+    """
+    users = accounts.select("user_id").distinct()
+    # Several branches read the play counts and the preferences; write them once to the shared
+    # checkpoint folder instead of re-deriving them in every branch.
+    checkpoint_root(accounts.sparkSession)
+    plays = user_film_plays(facts).checkpoint()
+    seen = plays.select("user_id", "film_id")
+    cands = candidate_films(films)
+    favorites = all_favorites(plays, films)
+    prefs = user_preferences(
+        users,
+        favorite_genres(plays, films, favorites),
+        favorite_directors(plays, films, favorites),
+        favorite_actors(plays, films, favorites),
+    ).checkpoint()
     scored = (
-        pairs.join(cands, "film_id")
+        candidate_pairs(prefs, seen, cands, k)
+        .join(seen, ["user_id", "film_id"], "left_anti")
+        .join(cands, "film_id")
         .join(prefs, "user_id")
         .select("user_id", "film_id", score_column().alias("score"))
     )

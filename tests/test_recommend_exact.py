@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,10 @@ def test_pruned_equals_all_pairs_on_irregular_tables(spark):
     assert_equal(R.recommend(t.accounts, facts, t.films), all_pairs(t.accounts, facts, t.films))
 
 
-def test_pruned_equals_all_pairs_with_heavy_viewers_and_ties(spark):
+@pytest.mark.parametrize("few", [0, 2, 100])
+def test_pruned_equals_all_pairs_with_heavy_viewers_and_ties(spark, monkeypatch, few):
     """Made-up catalog: few genres and ratings (many ties), users who have seen most films."""
+    monkeypatch.setattr(R, "FEW_FILMS", few)
     rng = random.Random(7)
     genres = ["drama", "comedy", "noir", "action"]
     films = []
@@ -65,3 +68,20 @@ def test_pruned_equals_all_pairs_with_heavy_viewers_and_ties(spark):
         "file_id bigint, server_id string, user_id bigint, lon double, lat double, film_id bigint, container_id string",
     )
     assert_equal(R.recommend(accounts, facts, films_df), all_pairs(accounts, facts, films_df))
+
+
+def test_a_cast_in_most_films_leaves_few_candidates(spark, monkeypatch):
+    """Made-up catalog: the same five actors and director in 900 of 1,000 films, which every user prefers."""
+    monkeypatch.setattr(R, "FEW_FILMS", 10)
+    films = spark.range(1000).select(
+        F.col("id").alias("film_id"), F.expr("id % 50 / 10").alias("rating"), F.array(F.lit("drama")).alias("genres"),
+        F.when(F.col("id") < 900, 1).otherwise(F.col("id")).cast("long").alias("director_id"),
+        F.when(F.col("id") < 900, F.expr("array(1L, 2L, 3L, 4L, 5L)")).otherwise(F.array("id")).alias("cast_ids"),
+    )
+    accounts = spark.range(20).select(F.col("id").alias("user_id"))
+    facts = accounts.select("user_id", F.explode(F.expr("array(user_id, user_id + 100, 999)")).alias("film_id"))
+    assert_equal(R.recommend(accounts, facts, films), all_pairs(accounts, facts, films))
+    plays = R.user_film_plays(facts)
+    prefs = R.user_preferences(accounts, R.favorite_genres(plays, films), R.favorite_directors(plays, films), R.favorite_actors(plays, films))
+    found = R.candidate_pairs(prefs, plays.select("user_id", "film_id"), R.candidate_films(films), 5)
+    assert found.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 20
