@@ -20,7 +20,7 @@ from .operators import (
 from .plans import audit, backtest, batches, chart_updates, cycle, daily, reach, weekly
 from .session import checkpoint_root, warehouse_root
 from .sources.snapshots import Warehouse, new_run_id
-from .sources.tables import Tables
+from .sources.tables import Tables, arrivals_path
 from .streaming import jobs as streams
 from .streaming import peaks
 
@@ -452,7 +452,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def bandwidth_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out, ck = _stream_dirs(spark, "bandwidth_stream")
-    streams.bandwidth_stream(spark, source_dir, t.media_files, t.cdn_servers, out, ck, name_glob="playbacks.parquet")
+    streams.bandwidth_stream(spark, arrivals_path(source_dir, "playbacks"), t.media_files, t.cdn_servers, out, ck)
     return streams.bandwidth_totals(spark, out, t.cdn_servers)
 
 

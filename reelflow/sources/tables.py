@@ -26,6 +26,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def arrivals_path(root: str, name: str) -> str:
+    """Where a stream finds the files of a table, whether it is one file or a folder of part files.
+
+    A stream takes a plain path for a folder, so the table is named by a pattern that only it matches.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def _strip_nullability(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, T.StructType):
         return T.StructType(

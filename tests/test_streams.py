@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reelflow import queries
 from reelflow.operators import charts, facts
 from reelflow.oracle import reference_sql
 from reelflow.sources.schemas import SCHEMAS
@@ -161,3 +162,18 @@ def test_daily_peak_of_hand_made_playbacks(spark):
         ("s1", 1): (3, at(1, 23)), ("s1", 2): (5, at(2, 1)), ("s1", 3): (0, at(3, 0)), ("s1", 4): (3, at(4, 9)),
         **{("idle", d): (0, at(d, 0)) for d in (1, 2, 3, 4)},
     }
+
+
+@pytest.mark.parametrize("name", ["bandwidth_stream"])
+def test_streams_read_tables_stored_as_folders(spark, name):
+    """A table may be one file or a folder of part files; both give the same rows."""
+    plain, folder = data_dir("odd"), tempfile.mkdtemp(prefix="run-folders-")
+    for table in SCHEMAS:
+        if table in ("playbacks", "sessions"):
+            shutil.copytree(os.path.dirname(split_into(plain, table, 3)[0]), table_path(folder, table))
+        else:
+            os.symlink(table_path(plain, table), table_path(folder, table))
+    query = getattr(queries, name)
+    want, got = query(spark, plain), query(spark, folder)
+    assert want.count() > 0
+    assert_same_rows(got.collect(), want.collect(), want.columns, name)
