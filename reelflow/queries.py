@@ -483,5 +483,5 @@ def stream_country_chart(spark: SparkSession, source_dir: str) -> DataFrame:
 def server_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out, ck = _stream_dirs(spark, "server_daily_peak")
-    peaks.server_daily_peak(spark, source_dir, t.media_files, t.cdn_servers, out, ck, name_glob="playbacks.parquet")
+    peaks.server_daily_peak(spark, arrivals_path(source_dir, "playbacks"), t.media_files, t.cdn_servers, out, ck)
     return peaks.daily_peaks(spark, out, t.cdn_servers)
