@@ -459,8 +459,8 @@ def bandwidth_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def playback_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out, ck = _stream_dirs(spark, "playback_log_ingest")
-    streams.playback_log_ingest(spark, source_dir, t.sessions, t.media_files, f"{out}/table", f"{out}/quarantine",
-                                ck, name_glob="playbacks.parquet")
+    streams.playback_log_ingest(spark, arrivals_path(source_dir, "playbacks"), t.sessions, t.media_files,
+                                f"{out}/table", f"{out}/quarantine", ck)
     return spark.read.parquet(f"{out}/table").drop("batch")
 
 
