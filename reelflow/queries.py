@@ -467,8 +467,8 @@ def playback_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def session_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out, ck = _stream_dirs(spark, "session_log_ingest")
-    streams.session_log_ingest(spark, source_dir, t.accounts, f"{out}/table", f"{out}/quarantine", ck,
-                               name_glob="sessions.parquet")
+    streams.session_log_ingest(spark, arrivals_path(source_dir, "sessions"), t.accounts, f"{out}/table",
+                               f"{out}/quarantine", ck)
     return spark.read.parquet(f"{out}/table").drop("batch")
 
 
