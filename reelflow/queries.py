@@ -475,8 +475,8 @@ def session_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_country_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out, ck = _stream_dirs(spark, "stream_country_chart")
-    streams.stream_country_chart(spark, source_dir, t.sessions, t.media_files, t.countries, out, ck,
-                                 name_glob="playbacks.parquet")
+    streams.stream_country_chart(spark, arrivals_path(source_dir, "playbacks"), t.sessions, t.media_files,
+                                 t.countries, out, ck)
     return streams.latest_batch(spark, out)
 
 

@@ -164,7 +164,7 @@ def test_daily_peak_of_hand_made_playbacks(spark):
     }
 
 
-@pytest.mark.parametrize("name", ["bandwidth_stream", "server_daily_peak", "playback_log_ingest", "session_log_ingest"])
+@pytest.mark.parametrize("name", ["bandwidth_stream", "server_daily_peak", "playback_log_ingest", "session_log_ingest", "stream_country_chart"])
 def test_streams_read_tables_stored_as_folders(spark, name):
     """A table may be one file or a folder of part files; both give the same rows."""
     plain, folder = data_dir("odd"), tempfile.mkdtemp(prefix="run-folders-")
