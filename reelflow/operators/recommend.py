@@ -1,32 +1,24 @@
 """Favorites and personal recommendations.
 
 Scoring every (user, film) pair grows as users x films.  ``recommend``
-instead generates an exact candidate set per user from three sources:
-
-* films with no favorite director or actor: for every subset ``S`` of the
-  user's top genres (the empty one included), the first ``5 + seen`` films
-  of the list ``L_S`` of films whose genres contain ``S``, ordered by
-  rating points then id; ``seen`` is the number of distinct films the user
-  has played;
-* films with exactly one favorite item ``x`` (director or actor): the first
-  ``5 + seen_x`` films of each list ``L_(S, x)`` of films containing ``S``
-  and ``x``; ``seen_x`` counts the user's played films with ``x``;
-* films with exactly two favorite items ``x`` and ``y``: the first
-  ``5 + seen_xy`` films of each list ``L_(S, x, y)``;
-* films with three or more favorite items: the items are followed in their
-  sort order, from the third on, until the set so far occurs in few films
-  (``FEW_FILMS``), which are all taken; where even the whole set is common, its
-  lists ``L_(S, set)`` give a prefix, as above.
-
-A film whose overlap with the user's favorites is ``S`` and a set of items and
-that lies beyond the prefix of its list is preceded there by
-at least five unseen films that score at least as much and win the id
-tie-break, so it cannot be in the top five.  Prefix rows are fetched with an
-equi-join on (list, position) from a generated range of positions, never by
-filtering a product, so the work per user is bounded by its history, not by
-the size of a favorite actor's filmography.  List positions are computed
-per (list, rating points) with offsets from the counts of higher points, so
-no window spans a whole list.
+generates a small exact set of candidates instead:
+
+* First only genres and ratings count.  Users with the same top genres share one
+  ranking of the catalog, as deep as the longest history among them asks for.
+  Each user's first five unseen films of it are candidates, and the points of the
+  fifth are a ``floor``: a film below it cannot be in the top five.
+* Other films need favorite actors or directors to reach the floor.  A film's
+  favorite items are followed in their sort order until the set so far occurs in
+  few films (``FEW_FILMS``).  Those are all scored, and kept from the floor on.
+* Where even the whole set is common, its films are listed by rating for every
+  genre subset.  A user reads the first ``5 + seen`` films of a list, as far as
+  they reach the floor; ``seen`` is the number of films the user has played.
+
+A film beyond such a prefix is preceded by at least five unseen films that score
+at least as much and win the id tie-break.  Lists are stored in blocks, so that a
+user asks for few rows, and user rows are only sent where the floor can be reached.
+List positions are computed per (list, rating points) with offsets from the counts
+of higher points, so no window spans a whole list.
 """
 
 from __future__ import annotations
@@ -48,9 +40,12 @@ TOP_GENRES = 3
 TOP_DIRECTORS = 3
 TOP_ACTORS = 5
 
-# A set of three or more favorite items in at most this many films makes all of them candidates.
+# A set of favorite items in at most this many films has no ranked lists; all its films are scored.
 FEW_FILMS = 100
 
+# Films in a block of a ranked list.
+BLOCK = 32
+
 
 def user_film_plays(facts: DataFrame) -> DataFrame:
     """Playbacks per (user, film) - the pre-aggregated input of every favorite."""
@@ -60,9 +55,10 @@ def user_film_plays(facts: DataFrame) -> DataFrame:
 def all_favorites(plays: DataFrame, films: DataFrame) -> DataFrame:
     """Every user's top genres, actors and directors in one aggregation and one ranking.
 
-    Each played film is exploded into tagged items (its distinct genres, its
-    distinct cast ids and its director), play counts are summed per (user,
-    item) with a map-side combine, and one window per (user, kind) ranks them.
+    The played films are brought together by user and only then exploded into
+    tagged items (distinct genres, distinct cast ids and the director), so that
+    the items of a film are not shuffled one by one; play counts are summed per
+    (user, item), and one window per (user, kind) ranks them.
     Columns: user_id, kind ('genre', 'actor', 'director'), genre, item_id, plays, rank.
     """
     item = "struct<kind:string,genre:string,item_id:bigint>"
@@ -78,9 +74,10 @@ def all_favorites(plays: DataFrame, films: DataFrame) -> DataFrame:
                                 F.col("director_id").alias("item_id"))))
         .otherwise(F.array().cast(f"array<{item}>")),
     )
-    items = films.select("film_id", F.explode(tagged).alias("it"))
+    played = plays.join(films.select("film_id", "genres", "cast_ids", "director_id"), "film_id").drop("film_id")
     counted = (
-        plays.join(items, "film_id", "inner")
+        played.repartition("user_id")
+        .select("user_id", "plays", F.explode(tagged).alias("it"))
         .groupBy("user_id", "it")
         .agg(F.sum("plays").alias("plays"))
         .select("user_id", "it.kind", "it.genre", "it.item_id", "plays")
@@ -209,21 +206,13 @@ def sorted_items(actors: Column, directors: Column) -> Column:
     return F.array_sort(F.concat(tagged("actor", actors), tagged("director", directors)))
 
 
-def item_pairs(items: str) -> Column:
-    """All pairs (x < y) of a sorted item array column, each as an array."""
-    return F.expr(f"""IF(size({items}) >= 2,
-      flatten(transform(sequence(0, size({items}) - 2), i ->
-        transform(sequence(i + 1, size({items}) - 1), j -> array({items}[i], {items}[j])))),
-      cast(array() as array<array<{ITEM}>>))""")
-
-
-def larger_sets(rows: DataFrame) -> DataFrame:
+def larger_sets(rows: DataFrame, items: Column) -> DataFrame:
     """``rows`` with their item set ``M`` enlarged by each of their ``items`` that sorts after it.
 
     A film has one director and directors sort last, so a director ends a set.
     """
     last = F.get("M", F.size("M") - 1)
-    later = F.filter("items", lambda i: (F.size("M") == 0) | ((last["kind"] == "actor") & (i > last)))
+    later = F.filter(items, lambda i: (F.size("M") == 0) | ((last["kind"] == "actor") & (i > last)))
     return rows.withColumn("M", F.explode(F.transform(later, lambda i: F.concat("M", F.array(i)))))
 
 
@@ -257,58 +246,76 @@ def genre_points_column() -> Column:
     )
 
 
+def with_floor(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int) -> DataFrame:
+    """``prefs`` with each user's ``first`` ``k`` unseen films by genres and rating, and the points of the last one.
+
+    ``floor`` is null if there are fewer; ``first`` then holds all unseen films.
+    ``reach`` is the number of films of a list among which ``k`` are unseen.
+    """
+    history = seen.groupBy("user_id").agg(F.collect_set("film_id").alias("seen"))
+    users = prefs.join(history, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))
+    users = users.withColumn("reach", F.size("seen") + k).withColumn("taste", F.array_sort(F.map_entries("genre_points")))
+    # Few depths, so that users share rankings.
+    users = users.withColumn("depth", F.pow(F.lit(2), F.ceil(F.log2("reach"))).cast("int"))
+
+    lists, sizes = ranked_lists(cands.select("film_id", "rp", F.explode(genre_subsets("f_genres")).alias("S")), ["S"])
+    asked = users.select("taste", "depth").distinct().withColumn("top_genres", F.expr("transform(taste, t -> t.key)"))
+    asked = asked.select("taste", "depth", F.explode(genre_subsets("top_genres")).alias("S")).join(sizes, "S")
+    asked = asked.withColumn("position", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("depth").cast("long"), "_size"))))
+    offered = asked.join(lists, ["S", "position"]).select("taste", "depth", "film_id").distinct()
+    offered = offered.join(cands.select("film_id", "f_genres", "rp"), "film_id").withColumn("genre_points", F.map_from_entries("taste"))
+    best = F.array_sort(F.collect_list(F.struct((-genre_points_column() - F.col("rp")).alias("below"), "film_id")))
+    offers = offered.groupBy("taste", "depth").agg(best.alias("offers"))
+
+    users = users.join(offers, ["taste", "depth"], "left").withColumn("offers", F.slice("offers", F.lit(1), F.col("depth")))
+    # Unfolding a single array keeps Spark from working it out again for every offer below.
+    users = users.withColumn("first", F.explode(F.array(F.slice(F.array_except("offers.film_id", "seen"), 1, k))))
+    last = F.filter("offers", lambda o: o["film_id"] == F.get("first", F.lit(k - 1)))
+    return users.select(*prefs.columns, "reach", "first", (-F.get(last, F.lit(0))["below"]).alias("floor"))
+
+
 def candidate_pairs(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int) -> DataFrame:
     """Distinct (user_id, film_id) pairs, among them the best ``k`` unseen films of every user.
 
     ``prefs`` are ``user_preferences``, ``seen`` the films each user has played
-    and ``cands`` the ``candidate_films``.  All lists are ranked together and
-    read with one equi-join on (list, position).
+    and ``cands`` the ``candidate_films``.
     """
-    user_items = prefs.select("user_id", "top_genres", sorted_items(F.col("fav_actors"), F.col("fav_directors")).alias("items"))
-    film_items = cands.select(
-        "film_id", "rp", "f_genres", sorted_items(F.col("f_cast"), F.array_compact(F.array("director_id"))).alias("items")
-    )
-    users, films = (t.withColumn("M", F.expr(NO_ITEMS)) for t in (user_items, film_items))
-    listed, reading, pairs = films, users, []
-    for size in range(1, TOP_ACTORS + 2):
-        users = larger_sets(users)
-        films = larger_sets(films).join(users.select("M").distinct(), "M", "left_semi")
-        if size > 2:
-            films = films.checkpoint()
-            common = films.groupBy("M").count().where(F.col("count") > FEW_FILMS).select("M").checkpoint()
-            rare = films.join(common, "M", "left_anti").select("M", "film_id")
-            pairs.append(users.select("user_id", "M").join(rare, "M").select("user_id", "film_id"))
-            if common.isEmpty():
-                break
-            users, films = (t.join(common, "M", "left_semi") for t in (users, films))
-        listed, reading = listed.unionByName(films), reading.unionByName(users)
-
-    lists, sizes = ranked_lists(
-        listed.select("film_id", "rp", "M", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "M"]
+    known = with_floor(prefs, seen, cands, k).checkpoint()
+    found = known.select("user_id", F.explode("first").alias("film_id"))
+    users = known.where(F.col("floor").isNotNull()).drop("first").withColumn("M", F.expr(NO_ITEMS))
+    films = cands.withColumn("M", F.expr(NO_ITEMS))
+    listed = reading = None
+    for _ in range(TOP_ACTORS + 1):
+        users = larger_sets(users, sorted_items(F.col("fav_actors"), F.col("fav_directors")))
+        films = larger_sets(films, sorted_items(F.col("f_cast"), F.array_compact(F.array("director_id"))))
+        common = films.groupBy("M").agg(F.count("*").alias("_n"), F.max("rp").alias("most")).where(F.col("_n") > FEW_FILMS).drop("_n").checkpoint()
+        rare = users.join(common, "M", "left_anti").join(films.join(common, "M", "left_anti"), "M")
+        found = found.unionByName(rare.where(score_column() >= F.col("floor")).select("user_id", "film_id"))
+        if common.isEmpty():
+            break
+        films = films.join(common, "M", "left_semi")
+        users = users.drop("most").join(common, "M")
+        listed = films if listed is None else listed.unionByName(films)
+        reading = users if reading is None else reading.unionByName(users)
+    if listed is None:
+        return found.distinct()
+
+    lists, _ = ranked_lists(listed.select("film_id", "rp", "M", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "M"])
+    block = F.floor((F.col("position") - 1) / BLOCK).cast("int")
+    blocks = lists.join(cands.select("film_id", "rp"), "film_id").groupBy("S", "M", block.alias("block")).agg(
+        F.collect_list(F.struct("position", "film_id", "rp")).alias("films")
     )
-    # Seen films per list of up to two items; a larger set has no more of them than its first two items.
-    seen_keys = (
-        seen.join(film_items.select("film_id", F.col("items").alias("has")), "film_id")
-        .join(user_items.select("user_id", "items"), "user_id")
-        .select("user_id", F.array_sort(F.array_intersect("items", "has")).alias("m"))
-        .select("user_id", F.explode(F.concat(F.array(F.expr(NO_ITEMS)), F.transform("m", lambda i: F.array(i)), item_pairs("m"))).alias("first"))
-        .groupBy("user_id", "first")
-        .agg(F.count(F.lit(1)).alias("_seen"))
+    points = F.aggregate("S", F.lit(0), lambda acc, g: acc + F.element_at("genre_points", g))
+    items = F.aggregate("M", F.lit(0), lambda acc, i: acc + F.when(i["kind"] == "actor", ACTOR_POINTS).otherwise(DIRECTOR_POINTS))
+    # The rating points with which a film of the list reaches the floor.
+    wanted = reading.withColumn("S", F.explode(genre_subsets("top_genres"))).withColumn("least", F.col("floor") - points - items)
+    wanted = wanted.where(F.col("most") >= F.col("least")).select(
+        "user_id", "S", "M", "least", "reach", F.explode(F.sequence(F.lit(0), F.floor((F.col("reach") - 1) / BLOCK).cast("int"))).alias("block")
     )
-    wanted = (
-        reading.select("user_id", "M", F.slice("M", 1, 2).alias("first"), F.explode(genre_subsets("top_genres")).alias("S"))
-        .join(sizes, ["S", "M"])
-        .join(seen_keys, ["user_id", "first"], "left")
-        .select(
-            "user_id", "S", "M",
-            F.explode(F.sequence(F.lit(1).cast("long"),
-                                 F.least(F.lit(k) + F.coalesce("_seen", F.lit(0)), "_size"))).alias("position"),
-        )
+    read = wanted.join(blocks, ["S", "M", "block"]).select(
+        "user_id", F.explode(F.filter("films", lambda f: (f["rp"] >= F.col("least")) & (f["position"] <= F.col("reach")))).alias("film")
     )
-    found = wanted.join(lists, ["S", "M", "position"]).select("user_id", "film_id")
-    for some in pairs:
-        found = found.unionByName(some)
-    return found.distinct()
+    return found.unionByName(read.select("user_id", "film.film_id")).distinct()
 
 
 def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:

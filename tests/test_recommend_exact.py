@@ -85,3 +85,19 @@ def test_a_cast_in_most_films_leaves_few_candidates(spark, monkeypatch):
     prefs = R.user_preferences(accounts, R.favorite_genres(plays, films), R.favorite_directors(plays, films), R.favorite_actors(plays, films))
     found = R.candidate_pairs(prefs, plays.select("user_id", "film_id"), R.candidate_films(films), 5)
     assert found.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_many_genres_leave_few_candidates(spark):
+    """Made-up catalog: 600 films over all sets of six genres, each with a cast and a director of its own."""
+    sets = "filter(transform(sequence(0, 5), g -> IF(shiftright(id % 64, g) & 1 = 1, concat('g', g), NULL)), g -> g IS NOT NULL)"
+    films = spark.range(600).select(
+        F.col("id").alias("film_id"), F.expr("id * 7 % 100 / 10").alias("rating"), F.expr(sets).alias("genres"),
+        F.col("id").alias("director_id"), F.array("id").alias("cast_ids"),
+    )
+    accounts = spark.range(20).select(F.col("id").alias("user_id"))
+    facts = accounts.select("user_id", F.explode(F.expr("array(user_id + 7, user_id + 100, user_id + 300)")).alias("film_id"))
+    assert_equal(R.recommend(accounts, facts, films), all_pairs(accounts, facts, films))
+    plays = R.user_film_plays(facts)
+    prefs = R.user_preferences(accounts, R.favorite_genres(plays, films), R.favorite_directors(plays, films), R.favorite_actors(plays, films))
+    found = R.candidate_pairs(prefs, plays.select("user_id", "film_id"), R.candidate_films(films), 5)
+    assert found.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
