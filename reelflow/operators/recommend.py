@@ -321,8 +321,8 @@ def candidate_pairs(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int)
 def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
     """Best ``k`` unseen films of every account.  Columns: user_id, film_id, score, rank.
 
-    ``facts`` are the playback facts; they are reduced once to play counts per
-    (user, film), which feed the favorites and the seen set.  Seen films are
+    ``facts`` are the playback facts; those of the accounts are reduced once to play
+    counts per (user, film), which feed the favorites and the seen set.  Seen films are
     removed from the candidate pairs, and only then are film attributes and
     user preferences joined for the final score.
     """
@@ -330,7 +330,7 @@ def recommend(accounts: DataFrame, facts: DataFrame, films: DataFrame, k: int =
     # Several branches read the play counts and the preferences; write them once to the shared
     # checkpoint folder instead of re-deriving them in every branch.
     checkpoint_root(accounts.sparkSession)
-    plays = user_film_plays(facts).checkpoint()
+    plays = user_film_plays(facts.select("user_id", "film_id").join(users, "user_id", "left_semi")).checkpoint()
     seen = plays.select("user_id", "film_id")
     cands = candidate_films(films)
     favorites = all_favorites(plays, films)

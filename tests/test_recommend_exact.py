@@ -101,3 +101,20 @@ def test_many_genres_leave_few_candidates(spark):
     prefs = R.user_preferences(accounts, R.favorite_genres(plays, films), R.favorite_directors(plays, films), R.favorite_actors(plays, films))
     found = R.candidate_pairs(prefs, plays.select("user_id", "film_id"), R.candidate_films(films), 5)
     assert found.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_only_the_asked_accounts_are_worked_on(spark, monkeypatch):
+    """Made-up histories of 50 viewers, two of whom are asked for."""
+    films = spark.range(40).select(
+        F.col("id").alias("film_id"), F.expr("id % 10 / 2").alias("rating"), F.array(F.lit("drama")).alias("genres"),
+        F.col("id").alias("director_id"), F.array("id").alias("cast_ids"),
+    )
+    facts = spark.range(50).select(F.col("id").alias("user_id"), F.explode(F.expr("array(id % 40, (id + 3) % 40)")).alias("film_id"))
+    asked = spark.range(2).select(F.col("id").alias("user_id"))
+    counted = []
+    favorites = R.all_favorites
+    monkeypatch.setattr(R, "all_favorites", lambda plays, films: counted.append(plays.count()) or favorites(plays, films))
+    got = R.recommend(asked, facts, films)
+    monkeypatch.undo()
+    assert counted == [4]
+    assert_equal(got, all_pairs(asked, facts, films))
