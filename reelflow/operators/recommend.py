@@ -74,7 +74,9 @@ def all_favorites(plays: DataFrame, films: DataFrame) -> DataFrame:
                                 F.col("director_id").alias("item_id"))))
         .otherwise(F.array().cast(f"array<{item}>")),
     )
-    played = plays.join(films.select("film_id", "genres", "cast_ids", "director_id"), "film_id").drop("film_id")
+    # A merge join leaves the plays of a film side by side, so that its repeated items take little room in the next shuffle.
+    items = films.select("film_id", "genres", "cast_ids", "director_id").hint("merge")
+    played = plays.join(items, "film_id").drop("film_id")
     counted = (
         played.repartition("user_id")
         .select("user_id", "plays", F.explode(tagged).alias("it"))

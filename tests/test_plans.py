@@ -43,3 +43,12 @@ def test_facts_shuffle_each_raw_table_once(spark):
     # one exchange for the playbacks, one for the sessions; the de-duplication and the join reuse them
     assert plan.count("REPARTITION_BY_COL") == 2
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_items_of_played_films_travel_side_by_side(spark):
+    """Rows in the order of their films compress well on the way to their users, however small the catalog is."""
+    df = queries.favorite_genres(spark, data_dir("sf0.001"))
+    df.count()
+    lines = plan_text(df).splitlines()
+    joins = [line for line in lines if "Join" in line and "film_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
