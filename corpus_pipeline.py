@@ -18,6 +18,10 @@ from reelflow.llm.rows import read, tokenizer_path
 from reelflow.session import warehouse_root
 
 
+# Words that a worker remembers while packing: few, as the stages before it still hold memory of the executors.
+PACKING_WORDS = 200_000
+
+
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is among ``ids``, with their own columns only."""
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
@@ -43,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token pieces, packed into training sequences."""
-    return packing.pack(docs, tokenizer_path(WORD_BPE))
+    return packing.pack(docs, tokenizer_path(WORD_BPE), known=PACKING_WORDS)
 
 
 STAGES = [

@@ -42,18 +42,19 @@ BYTE_ALPHABET = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161),
 
 
 class Remembered(dict):
-    """The values of ``make`` for the keys asked for lately."""
+    """The values of ``make`` for the keys asked for lately, ``known`` of them and as many from before."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], known: int):
         super().__init__()
         self.make = make
+        self.known = known
         self.before: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
         value = self.before.get(key)
         if value is None:
             value = self.make(key)
-        if len(self) >= KNOWN:
+        if len(self) >= self.known:
             self.before = self.copy()
             self.clear()
         self[key] = value
@@ -66,9 +67,9 @@ class Encoder:
     Words differ by case and by the signs around them much more often than their pieces do.
     """
 
-    def __init__(self, path: str):
-        self.words = Remembered(self.word_ids)
-        self.parts = Remembered(self.piece_ids)
+    def __init__(self, path: str, known: int = KNOWN):
+        self.words = Remembered(self.word_ids, known)
+        self.parts = Remembered(self.piece_ids, known)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
@@ -139,9 +140,9 @@ class Encoder:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, known: int = KNOWN) -> Encoder:
     """The encoder of a tokenizer file, loaded once per Python worker."""
-    return Encoder(path)
+    return Encoder(path, known)
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:

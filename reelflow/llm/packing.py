@@ -27,22 +27,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bpe import encoder
+from .bpe import KNOWN, encoder
 from .rows import cut_lineage, slices, texts
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, nth long"
 
 
-def token_pieces(docs: DataFrame, path: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
+def token_pieces(docs: DataFrame, path: str, end_id: int = 0, capacity: int = 2048, known: int = KNOWN) -> DataFrame:
     """The pieces of every document: its token ids and a closing ``end_id``, cut every ``capacity`` tokens.
 
     ``part`` and ``nth`` number the pieces of each length within the partition
     that made them.  A null or empty text is one piece holding ``end_id`` alone;
-    repeated rows are packed each for itself.
+    repeated rows are packed each for itself.  A worker remembers the ids of about
+    ``known`` words: fewer take less memory and more time.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, part = encoder(path), TaskContext.get().partitionId()
+        codes, part = encoder(path, known), TaskContext.get().partitionId()
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         seen: dict[int, int] = defaultdict(int)
         for frame in frames:
@@ -105,14 +106,14 @@ def sweep(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, in
     return runs
 
 
-def pack(docs: DataFrame, path: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, path: str, end_id: int = 0, capacity: int = 2048, known: int = KNOWN) -> DataFrame:
     """Every piece with its sequence and its offset there: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     The pieces of a sequence follow each other from 0 without gaps.  An empty
-    table gives no rows.
+    table gives no rows.  ``known`` is that of ``token_pieces``.
     """
     spark = docs.sparkSession
-    pieces = cut_lineage(token_pieces(docs, path, end_id, capacity))
+    pieces = cut_lineage(token_pieces(docs, path, end_id, capacity, known))
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = by_part.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")

@@ -82,6 +82,13 @@ def test_encoding_takes_any_number_of_special_strings():
     assert np.frombuffer(bpe.Encoder(path).encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_encoding_remembers_no_more_words_than_asked():
+    path = tokenizer_path(WORD_BPE)
+    codes, text = bpe.Encoder(path, known=5), " ".join([*WORDS, *WORDS])
+    assert np.frombuffer(codes.encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert max(map(len, (codes.words, codes.words.before, codes.parts, codes.parts.before))) == 5
+
+
 def test_packing_is_gapless_and_as_short_as_best_fit(docs, no_docs):
     path = tokenizer_path(WORD_BPE)
     rows = packing.pack(docs, path, capacity=256).collect()
