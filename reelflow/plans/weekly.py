@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import charts, eviction, rebalance
-from ..operators.facts import playback_facts
+from ..operators.facts import current_plan, playback_facts
 from ..operators.recommend import recommend
 from ..session import checkpoint_root
 from ..sources.snapshots import Warehouse, new_run_id
@@ -57,6 +57,13 @@ def rebalance_advice(t: Tables, country_chart: DataFrame, week: int = 1) -> Data
     return rebalance.rebalance_plan(demand, chart)
 
 
+def prefetch_accounts(t: Tables, as_of: str | dt.date = "2025-12-31", pick: str = "least") -> DataFrame:
+    """The accounts whose recommendations prefetching looks at: those with a server to cache on and a current plan."""
+    targets = rebalance.cache_target(t.sessions, t.countries, t.cdn_servers, as_of, pick).where("hosts_server")
+    planned = current_plan(t.payments, t.plans, as_of).where(F.col("resolution").isNotNull())
+    return t.accounts.join(targets, "user_id", "left_semi").join(planned, "user_id", "left_semi")
+
+
 def prefetch_pairs(t: Tables, recommendations: DataFrame, as_of: str | dt.date = "2025-12-31",
                    pick: str = "least") -> DataFrame:
     targets = rebalance.cache_target(t.sessions, t.countries, t.cdn_servers, as_of, pick)

@@ -8,7 +8,7 @@ from reelflow import queries
 from reelflow.operators import rebalance
 from reelflow.operators.facts import playback_facts
 from reelflow.operators.recommend import recommend
-from reelflow.plans.weekly import add_to_cache, prefetch_pairs
+from reelflow.plans.weekly import add_to_cache, prefetch_accounts, prefetch_pairs
 from reelflow.sources.tables import Tables
 
 from .conftest import assert_same_rows, data_dir
@@ -44,6 +44,15 @@ def test_prefetching_twice_adds_nothing(spark):
     assert second.count() == 0
 
 
+def test_prefetching_asks_for_the_recommendations_it_uses_only(spark):
+    t = Tables(spark, data_dir("odd"))
+    facts = playback_facts(t.playbacks, t.sessions, t.media_files)
+    asked = prefetch_accounts(t)
+    assert 0 < asked.count() < t.accounts.count()
+    every, some = (prefetch_pairs(t, recommend(a, facts, t.films)).collect() for a in (t.accounts, asked))
+    assert sorted(every) == sorted(some) != []
+
+
 def test_cache_target_pick_most_differs_only_in_choice(spark):
     t = Tables(spark, data_dir("odd"))
     least = rebalance.cache_target(t.sessions, t.countries, t.cdn_servers, pick="least")
