@@ -114,7 +114,7 @@ def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str |
                     pick: str = "least", recommendations: DataFrame | None = None) -> DataFrame:
     """Charts, then rebalancing advice from the chart written in this run, then the prefetch plan.
 
-    Without ``recommendations`` they are computed for every account.
+    Without ``recommendations`` they are computed for the accounts that prefetching looks at.
     The charts and the extended cache contents are published together.
     Columns: kind, source_server, file_id, dest_server.
     """
@@ -123,7 +123,7 @@ def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str |
     written_country = t.spark.read.parquet(staged["chart_country"])
     advice = rebalance_advice(t, written_country, week)
     if recommendations is None:
-        recommendations = recommend(t.accounts, playback_facts(t.playbacks, t.sessions, t.media_files), t.films)
+        recommendations = recommend(prefetch_accounts(t, as_of, pick), playback_facts(t.playbacks, t.sessions, t.media_files), t.films)
     pairs_path = warehouse.stage(run_id, "prefetch_pairs", prefetch_pairs(t, recommendations, as_of, pick))
     pairs = t.spark.read.parquet(pairs_path)
     staged["prefetch_pairs"] = pairs_path
