@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import to_date
-from ..operators.charts import top_k
 from ..operators.facts import playback_facts
 from ..operators.recommend import ranked_lists, recommend
 from ..session import checkpoint_root
@@ -21,19 +20,22 @@ CUTOFFS = ("2025-04-01", "2025-07-01", "2025-10-01")
 def popular_films(users: DataFrame, facts: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played films that each user has not played yet: user_id, film_id, rank.
 
-    Films nobody played count with 0 plays; ties go to the smaller id.  A user is offered
-    as many films of the common list as they have played, and ``k`` more, of which at
-    least ``k`` are new to them.
+    Films nobody played count with 0 plays; ties go to the smaller id.  A user reads the
+    common list up to the ``k``-th film that is new to them, which is told from the
+    places of the films they have played; so only ``k`` rows a user are made.
     """
     plays = facts.groupBy("film_id").agg(F.count("*").alias("rp"))
     counted = films.select("film_id").join(plays, "film_id", "left").select(F.lit(0).alias("list"), "film_id", F.coalesce("rp", F.lit(0)).alias("rp"))
     ranking, _ = ranked_lists(counted, ["list"])
-    seen = facts.join(users.select("user_id"), "user_id", "left_semi").select("user_id", "film_id").distinct()
-    offers = users.join(seen.groupBy("user_id").agg(F.count("*").alias("seen")), "user_id", "left").select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.coalesce("seen", F.lit(0)) + k)).alias("position")
+    seen = facts.join(users.select("user_id"), "user_id", "left_semi").select("user_id", "film_id").join(ranking, "film_id")
+    places = seen.groupBy("user_id").agg(F.array_sort(F.collect_set("position")).alias("seen"))
+    # The i-th played film (from 0) comes before the k-th new one if fewer than k new films precede it.
+    passed = F.filter(F.coalesce("seen", F.array().cast("array<bigint>")), lambda place, i: place - i <= k)
+    read = users.join(places, "user_id", "left").select("user_id", passed.alias("passed"))
+    new = F.array_except(F.sequence(F.lit(1).cast("long"), F.size("passed") + F.lit(k).cast("long")), "passed")
+    return read.select("user_id", F.posexplode(new).alias("rank", "position")).join(ranking, "position").select(
+        "user_id", "film_id", (F.col("rank") + 1).alias("rank")
     )
-    new = offers.join(ranking, "position").join(seen, ["user_id", "film_id"], "left_anti")
-    return top_k(new, ["user_id"], [F.asc("position")], k, "rank").select("user_id", "film_id", "rank")
 
 
 def recommendation_backtest(t: Tables, cutoffs: Sequence[str | dt.date] = CUTOFFS, days: int = 30) -> DataFrame:

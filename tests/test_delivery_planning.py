@@ -84,3 +84,12 @@ def test_backtest_equals_plain_lists(spark):
             users, hits = want.get((method, rank), (0, 0))
             want[method, rank] = (users + 1, hits + ((user, film) in tested))
     assert rows == want and len(active) > 5
+
+
+def test_popular_films_read_no_row_for_each_played_film(spark):
+    facts = spark.createDataFrame([(1, f) for f in range(40)] + [(2, f) for f in (0, 1, 3)] + [(9, 0)], "user_id long, film_id long")
+    films, users = spark.range(43).withColumnRenamed("id", "film_id"), spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    got = backtest.popular_films(users, facts, films, k=4)
+    assert "LeftAnti" not in got._jdf.queryExecution().optimizedPlan().toString()
+    lists = {1: [40, 41, 42], 2: [2, 4, 5, 6], 3: [0, 1, 3, 2]}
+    assert {tuple(r) for r in got.collect()} == {(u, f, n) for u, found in lists.items() for n, f in enumerate(found, 1)}
