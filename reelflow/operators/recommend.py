@@ -43,6 +43,9 @@ TOP_ACTORS = 5
 # A set of favorite items in at most this many films has no ranked lists; all its films are scored.
 FEW_FILMS = 100
 
+# So many sets of favorite items at most are sent to every task, to tell users and films by them without a shuffle.
+FEW_SETS = 50_000
+
 # Films in a block of a ranked list.
 BLOCK = 32
 
@@ -218,6 +221,14 @@ def larger_sets(rows: DataFrame, items: Column) -> DataFrame:
     return rows.withColumn("M", F.explode(F.transform(later, lambda i: F.concat("M", F.array(i)))))
 
 
+def by_hash(rows: DataFrame, *sets: str) -> DataFrame:
+    """``rows`` with one number, ``key``, in place of their ``sets``, which take much room in a shuffle.
+
+    Different sets with the same number would only add candidates, and every candidate is scored in full.
+    """
+    return rows.withColumn("key", F.xxhash64(*sets)).drop(*sets)
+
+
 def user_preferences(users: DataFrame, genres: DataFrame, directors: DataFrame, actors: DataFrame) -> DataFrame:
     """One row per user: top-genre points map, sorted top genres, favorite directors and actors."""
     pts = F.element_at(F.array(*[F.lit(p) for p in GENRE_POINTS]), F.col("rank"))
@@ -291,9 +302,12 @@ def candidate_pairs(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int)
         users = larger_sets(users, sorted_items(F.col("fav_actors"), F.col("fav_directors")))
         films = larger_sets(films, sorted_items(F.col("f_cast"), F.array_compact(F.array("director_id"))))
         common = films.groupBy("M").agg(F.count("*").alias("_n"), F.max("rp").alias("most")).where(F.col("_n") > FEW_FILMS).drop("_n").checkpoint()
-        rare = users.join(common, "M", "left_anti").join(films.join(common, "M", "left_anti"), "M")
+        sets = common.count()
+        if sets <= FEW_SETS:
+            common = F.broadcast(common)
+        rare = by_hash(users.join(common, "M", "left_anti"), "M").join(by_hash(films.join(common, "M", "left_anti"), "M"), "key")
         found = found.unionByName(rare.where(score_column() >= F.col("floor")).select("user_id", "film_id"))
-        if common.isEmpty():
+        if not sets:
             break
         films = films.join(common, "M", "left_semi")
         users = users.drop("most").join(common, "M")
@@ -304,17 +318,17 @@ def candidate_pairs(prefs: DataFrame, seen: DataFrame, cands: DataFrame, k: int)
 
     lists, _ = ranked_lists(listed.select("film_id", "rp", "M", F.explode(genre_subsets("f_genres")).alias("S")), ["S", "M"])
     block = F.floor((F.col("position") - 1) / BLOCK).cast("int")
-    blocks = lists.join(cands.select("film_id", "rp"), "film_id").groupBy("S", "M", block.alias("block")).agg(
+    blocks = by_hash(lists, "S", "M").join(cands.select("film_id", "rp"), "film_id").groupBy("key", block.alias("block")).agg(
         F.collect_list(F.struct("position", "film_id", "rp")).alias("films")
     )
     points = F.aggregate("S", F.lit(0), lambda acc, g: acc + F.element_at("genre_points", g))
     items = F.aggregate("M", F.lit(0), lambda acc, i: acc + F.when(i["kind"] == "actor", ACTOR_POINTS).otherwise(DIRECTOR_POINTS))
     # The rating points with which a film of the list reaches the floor.
     wanted = reading.withColumn("S", F.explode(genre_subsets("top_genres"))).withColumn("least", F.col("floor") - points - items)
-    wanted = wanted.where(F.col("most") >= F.col("least")).select(
-        "user_id", "S", "M", "least", "reach", F.explode(F.sequence(F.lit(0), F.floor((F.col("reach") - 1) / BLOCK).cast("int"))).alias("block")
+    wanted = by_hash(wanted.where(F.col("most") >= F.col("least")), "S", "M").select(
+        "user_id", "key", "least", "reach", F.explode(F.sequence(F.lit(0), F.floor((F.col("reach") - 1) / BLOCK).cast("int"))).alias("block")
     )
-    read = wanted.join(blocks, ["S", "M", "block"]).select(
+    read = wanted.join(blocks, ["key", "block"]).select(
         "user_id", F.explode(F.filter("films", lambda f: (f["rp"] >= F.col("least")) & (f["position"] <= F.col("reach")))).alias("film")
     )
     return found.unionByName(read.select("user_id", "film.film_id")).distinct()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..operators.facts import playback_facts
+from ..operators.facts import film_views
 from ..operators.ratings import apply_ratings, title_rating
 from ..operators.recommend import recommend
+from ..session import brief_shuffles
 from ..sources.schemas import SCHEMAS
 from ..sources.snapshots import Warehouse, new_run_id
 from ..sources.tables import Tables
@@ -25,8 +26,9 @@ def rating_refresh(t: Tables, warehouse: Warehouse) -> DataFrame:
 
 def recommendation_refresh(t: Tables, warehouse: Warehouse) -> DataFrame:
     """Recompute every account's recommendations and replace the stored table."""
-    recs = recommend(t.accounts, playback_facts(t.playbacks, t.sessions, t.media_files), t.films)
-    return warehouse.commit({"recommendations": recs})["recommendations"]
+    with brief_shuffles(t.spark):
+        recs = recommend(t.accounts, film_views(t.playbacks, t.sessions, t.media_files), t.films)
+        return warehouse.commit({"recommendations": recs})["recommendations"]
 
 
 def daily_refresh(t: Tables, warehouse: Warehouse) -> DataFrame:
@@ -34,11 +36,12 @@ def daily_refresh(t: Tables, warehouse: Warehouse) -> DataFrame:
 
     Both snapshots are published together in one manifest.
     """
-    run_id = new_run_id()
-    ratings = title_rating(t.films, t.reviews)
-    films_path = warehouse.stage(run_id, "films", apply_ratings(t.films, ratings))
-    new_films = t.spark.read.schema(SCHEMAS["films"]).parquet(films_path)
-    facts = playback_facts(t.playbacks, t.sessions, t.media_files)
-    recs_path = warehouse.stage(run_id, "recommendations", recommend(t.accounts, facts, new_films))
-    warehouse.publish(run_id, {"films": films_path, "recommendations": recs_path})
+    with brief_shuffles(t.spark):
+        run_id = new_run_id()
+        ratings = title_rating(t.films, t.reviews)
+        films_path = warehouse.stage(run_id, "films", apply_ratings(t.films, ratings))
+        new_films = t.spark.read.schema(SCHEMAS["films"]).parquet(films_path)
+        views = film_views(t.playbacks, t.sessions, t.media_files)
+        recs_path = warehouse.stage(run_id, "recommendations", recommend(t.accounts, views, new_films))
+        warehouse.publish(run_id, {"films": films_path, "recommendations": recs_path})
     return t.spark.read.parquet(recs_path)

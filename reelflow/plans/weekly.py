@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import charts, eviction, rebalance
-from ..operators.facts import current_plan, playback_facts
+from ..operators.facts import current_plan, film_views, playback_facts
 from ..operators.recommend import recommend
 from ..session import checkpoint_root
 from ..sources.snapshots import Warehouse, new_run_id
@@ -123,7 +123,7 @@ def weekly_delivery(t: Tables, warehouse: Warehouse, week: int = 1, as_of: str |
     written_country = t.spark.read.parquet(staged["chart_country"])
     advice = rebalance_advice(t, written_country, week)
     if recommendations is None:
-        recommendations = recommend(prefetch_accounts(t, as_of, pick), playback_facts(t.playbacks, t.sessions, t.media_files), t.films)
+        recommendations = recommend(prefetch_accounts(t, as_of, pick), film_views(t.playbacks, t.sessions, t.media_files), t.films)
     pairs_path = warehouse.stage(run_id, "prefetch_pairs", prefetch_pairs(t, recommendations, as_of, pick))
     pairs = t.spark.read.parquet(pairs_path)
     staged["prefetch_pairs"] = pairs_path

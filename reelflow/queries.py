@@ -38,6 +38,10 @@ def _facts(t: Tables) -> DataFrame:
     return facts.playback_facts(t.playbacks, t.sessions, t.media_files)
 
 
+def _views(t: Tables) -> DataFrame:
+    return facts.film_views(t.playbacks, t.sessions, t.media_files)
+
+
 # Shared relations -----------------------------------------------------------
 
 
@@ -166,22 +170,22 @@ def rating_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def favorite_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return recommend.favorite_genres(recommend.user_film_plays(_facts(t)), t.films)
+    return recommend.favorite_genres(recommend.user_film_plays(_views(t)), t.films)
 
 
 def favorite_actors(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return recommend.favorite_actors(recommend.user_film_plays(_facts(t)), t.films)
+    return recommend.favorite_actors(recommend.user_film_plays(_views(t)), t.films)
 
 
 def favorite_directors(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return recommend.favorite_directors(recommend.user_film_plays(_facts(t)), t.films)
+    return recommend.favorite_directors(recommend.user_film_plays(_views(t)), t.films)
 
 
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return recommend.recommend(t.accounts, _facts(t), t.films)
+    return recommend.recommend(t.accounts, _views(t), t.films)
 
 
 def recommendation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +200,7 @@ def lookup_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     # Only the users of the batch need recommendations.
     asked = t.accounts.join(t.play_requests.select("user_id").distinct(), "user_id", "left_semi")
-    recs = recommend.recommend(asked, _facts(t), t.films)
+    recs = recommend.recommend(asked, _views(t), t.films)
     return recommend.lookup_recommendations(t.play_requests, t.accounts, recs)
 
 
@@ -337,13 +341,13 @@ def cache_target(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prefetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    recs = recommend.recommend(weekly.prefetch_accounts(t), _facts(t), t.films)
+    recs = recommend.recommend(weekly.prefetch_accounts(t), _views(t), t.films)
     return weekly.prefetch(t, _warehouse(spark, "prefetch_plan"), recs)
 
 
 def cache_eviction(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    recs = recommend.recommend(weekly.prefetch_accounts(t), _facts(t), t.films)
+    recs = recommend.recommend(weekly.prefetch_accounts(t), _views(t), t.films)
     return weekly.evict(t, _warehouse(spark, "cache_eviction"), recs)
 
 

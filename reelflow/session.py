@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(current).rstrip("/")
 
 
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark removes the shuffle files of each query as soon as its result is stored.
+
+    Otherwise they stay until the driver next collects its garbage, so that a job of
+    many steps holds the files of all of them on disk.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs write their table snapshots.
 

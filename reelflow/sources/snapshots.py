@@ -52,7 +52,7 @@ class Warehouse:
     def stage(self, run_id: str, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet published snapshot of table ``name``."""
         path = f"{self.root}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def publish(self, run_id: str, staged: dict[str, str], appended: tuple[str, ...] = (),
