@@ -33,7 +33,8 @@ def route_playback_requests(t: Tables, warehouse: Warehouse, as_of: str | dt.dat
     decisions = delivery.route_table(*args).checkpoint()
     routes = decisions.drop("new_session")
     records = delivery.playback_records(decisions, t.play_requests)
-    fresh = records.join(t.playbacks.select(*PLAYBACK_KEY), list(PLAYBACK_KEY), "left_anti")
+    # Sessions, playbacks and bandwidth all need these: look through the stored playbacks once.
+    fresh = records.join(t.playbacks.select(*PLAYBACK_KEY), list(PLAYBACK_KEY), "left_anti").checkpoint()
     new_sessions = (
         fresh.where("new_session")
         .join(t.play_requests.select("request_id", "ip"), "request_id")

@@ -7,7 +7,7 @@ import tempfile
 from decimal import Decimal
 
 from reelflow.operators.facts import film_views, playback_facts
-from reelflow.plans import daily
+from reelflow.plans import batches, daily
 from reelflow.session import SHUFFLE_CLEANUP_CONF
 from reelflow.sources.schemas import SCHEMAS
 from reelflow.sources.snapshots import Warehouse
@@ -77,3 +77,13 @@ def test_film_views_are_those_of_the_playback_facts(spark):
     views = film_views(playbacks, sessions, files).collect()
     facts = playback_facts(playbacks, sessions, files).select("user_id", "film_id").collect()
     assert sorted(map(repr, views)) == sorted(map(repr, facts)) and len(views) == 5 * 3 + 1
+
+
+def test_routing_reads_the_stored_playbacks_once(spark):
+    t, read = service_tables(spark), spark.sparkContext.accumulator(0)
+    rows = t.playbacks.collect()
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: (read.add(1), row)[1])
+    t = t.replace(playbacks=spark.createDataFrame(counted, SCHEMAS["playbacks"]))
+    routes = batches.route_playback_requests(t, fresh_warehouse(spark))
+    assert routes.where("status = 'routed'").count() == 6
+    assert read.value == len(rows)
